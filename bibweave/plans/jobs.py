@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibweave.operators import graph, records, report, triples
+from bibweave.functions import ids
+from bibweave.operators import audit, crosswalk, enrich, graph, provenance, records, report, triples
+from bibweave.sources import ledger
 from bibweave.plans.build import DEFAULT_BASE_IRI, GraphBuild, read_table
 from bibweave.vocab import CITES
 
@@ -164,3 +166,178 @@ def scheme_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
     return report.run_summary(_build(spark, tables_dir, base_iri))
+
+
+# identifier and title audits ------------------------------------------------
+
+def shared_identifiers(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    return audit.shared_identifiers(_build(spark, tables_dir, base_iri).enriched_links)
+
+
+def top_shared_identifiers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return audit.top_shared_identifiers(_build(spark, tables_dir).links, k)
+
+
+def literal_collisions(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    return audit.literal_collisions(_build(spark, tables_dir, base_iri).enriched_links)
+
+
+def repeated_omid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _build(spark, tables_dir)
+    return audit.repeated_omid_report(b.records, b.parsed)
+
+
+def title_duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.title_duplicate_candidates(_build(spark, tables_dir).titles)
+
+
+def identifier_clusters(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    return audit.identifier_clusters(_build(spark, tables_dir, base_iri).enriched_links)
+
+
+def doi_case_variants(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    b = _build(spark, tables_dir, base_iri)
+    return audit.doi_case_variants(b.enriched_links, b.crosswalk, b.classes)
+
+
+def venue_completeness(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    b = _build(spark, tables_dir, base_iri)
+    return audit.venue_completeness(b.enriched_links, b.flags_after, b.classes)
+
+
+def completeness_by_scheme(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _build(spark, tables_dir)
+    return audit.completeness_by_scheme(b.resources, b.flags_before, b.flags_after, b.classes)
+
+
+def completeness_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _build(spark, tables_dir)
+    return audit.completeness_by_source_file(b.records, b.titled_resources, b.incomplete)
+
+
+def enrichment_delta(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    b = _build(spark, tables_dir, base_iri)
+    return audit.enrichment_delta(b.by_title, b.by_identifier, b.flags_before, b.flags_after, b.classes)
+
+
+def missing_pattern_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _build(spark, tables_dir)
+    return audit.missing_pattern_counts(b.incomplete, b.resources, b.classes)
+
+
+def redelivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(source_file, row_no) positions delivered more than once, and whether the copies agree."""
+    rows = _rows(spark, tables_dir)
+    return (
+        rows.groupBy("source_file", "row_no")
+        .agg(F.count(F.lit(1)).alias("n_copies"), F.count_distinct(F.struct(*rows.columns)).alias("n_versions"))
+        .where(F.col("n_copies") >= 2)
+        .select("source_file", "row_no", "n_copies", (F.col("n_versions") == 1).alias("identical"))
+    )
+
+
+def approx_distinct_identifiers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct (scheme, literal) pairs per class, from one HyperLogLog++ sketch per class."""
+    b = _build(spark, tables_dir)
+    links = b.enriched_links
+    return links.groupBy(ids.class_or_other(F.col("scheme"), b.classes).alias("class")).agg(
+        F.approx_count_distinct(F.xxhash64("scheme", "literal"), rsd).alias("approx_distinct")
+    )
+
+
+# enrichment and crosswalk ---------------------------------------------------
+
+def enrich_until_stable(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    b = _build(spark, tables_dir, base_iri)
+    out = enrich.enrich_until_stable(b.titles, b.links, b.crosswalk, base_iri, b.classes)
+    return out.withColumn("round_no", F.col("round_no").cast("int"))
+
+
+def crosswalk_best_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crosswalk.best_candidate(read_table(spark, tables_dir, "id_crosswalk"))
+
+
+def crosswalk_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crosswalk.conflicts(read_table(spark, tables_dir, "id_crosswalk"))
+
+
+def crosswalk_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _build(spark, tables_dir)
+    return crosswalk.coverage(b.crosswalk, b.titles, b.links)
+
+
+def crosswalk_latest_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crosswalk.latest_answers(read_table(spark, tables_dir, "id_crosswalk"))
+
+
+def enrichment_gain_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _build(spark, tables_dir)
+    title_choice = enrich.title_candidates(b.titles, b.links, b.best, b.classes)
+    id_choice = enrich.identifier_candidates(b.held_after_title, b.best, b.classes)
+    return crosswalk.gain_by_service(title_choice, id_choice, b.held_after_title, b.crosswalk, b.classes)
+
+
+# earlier graph, citations, provenance --------------------------------------
+
+def _prior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "prior_triples")
+
+
+def citation_counts(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    return provenance.citation_counts(_prior(spark, tables_dir), _build(spark, tables_dir, base_iri).resources)
+
+
+def citation_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return provenance.citation_count_quantiles(citation_counts(spark, tables_dir))
+
+
+def citations_into_incomplete(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    b = _build(spark, tables_dir, base_iri)
+    return provenance.citations_into(_prior(spark, tables_dir), b.incomplete.withColumn("missing", b.missing()))
+
+
+def provenance_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return provenance.latest_snapshot(read_table(spark, tables_dir, "prov_history"))
+
+
+def provenance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return provenance.audit_history(read_table(spark, tables_dir, "prov_history"))
+
+
+def snapshot_activity_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return provenance.activity_by_agent(read_table(spark, tables_dir, "prov_history"))
+
+
+# landing folder and ledger ------------------------------------------------
+
+def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "file_listing")
+
+
+def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.clean_ledger(read_table(spark, tables_dir, "ingest_ledger"))
+
+
+def ledger_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ledger(spark, tables_dir)
+
+
+def ledger_skip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pending = ledger.ledger_skip(ledger.csv_candidates(_listing(spark, tables_dir)), _ledger(spark, tables_dir))
+    return pending.select("source_file", "modified_at")
+
+
+def ledger_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.ledger_orphans(_ledger(spark, tables_dir), _listing(spark, tables_dir))
+
+
+def late_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.late_arrivals(_listing(spark, tables_dir))
+
+
+def ingest_backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.backlog_by_month(_listing(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+def file_limit(spark: SparkSession, tables_dir: str, n: int | None = 25) -> DataFrame:
+    return ledger.file_limit(ledger.csv_candidates(_listing(spark, tables_dir)), n)
