@@ -170,7 +170,7 @@ def merge_links(*parts: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p.select(*LINK_COLUMNS))
     return out.groupBy("br_iri", "scheme", "literal").agg(
-        F.first("id_iri").alias("id_iri"), F.max("origin").alias("origin")
+        F.min("id_iri").alias("id_iri"), F.max("origin").alias("origin")
     ).select(*LINK_COLUMNS)
 
 

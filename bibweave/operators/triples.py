@@ -129,18 +129,3 @@ def incomplete_subgraph(graph: DataFrame, incomplete: DataFrame) -> DataFrame:
     )
     return out_edges.select(*TRIPLE_COLUMNS).unionByName(in_edges.select(*TRIPLE_COLUMNS))
 
-
-def graph_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Triples only in ``after`` ('added') or only in ``before`` ('removed'), as sets.
-
-    One full outer join on all five columns (null-safe for the datatype).
-    """
-    b = before.select(*TRIPLE_COLUMNS).distinct().withColumn("in_before", F.lit(True))
-    a = after.select(*TRIPLE_COLUMNS).distinct().withColumn("in_after", F.lit(True))
-    keys = ["subject", "predicate", "object", "is_iri"]
-    cond = [b[k] == a[k] for k in keys] + [b["datatype"].eqNullSafe(a["datatype"])]
-    j = b.join(a, cond, "full_outer")
-    return j.where(F.col("in_before").isNull() | F.col("in_after").isNull()).select(
-        *[F.coalesce(b[c], a[c]).alias(c) for c in TRIPLE_COLUMNS],
-        F.when(F.col("in_before").isNull(), F.lit("added")).otherwise(F.lit("removed")).alias("change"),
-    )

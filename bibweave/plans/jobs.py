@@ -12,12 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
 from bibweave.functions import ids
-from bibweave.operators import audit, crosswalk, enrich, graph, provenance, records, report, triples
-from bibweave.sources import ledger
+from bibweave.operators import audit, crosswalk, enrich, extend, graph, provenance, records, report, similarity, triples
+from bibweave.plans import incremental
 from bibweave.plans.build import DEFAULT_BASE_IRI, GraphBuild, read_table
+from bibweave.session import checkpoint, scratch_path
+from bibweave.sources import ledger, tables, turtle
 from bibweave.vocab import CITES
 
+# Batches of the incremental jobs: folders dated from this month on arrive
+# after the stored tables were built.
+BATCH_FROM_MONTH = "2025-07"
+
+# Agent and time stamped on the snapshots of a rebuild.
+SNAPSHOT_AGENT = "EnricherSupport"
+SNAPSHOT_AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
 
 def _build(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> GraphBuild:
     return GraphBuild.from_tables(spark, tables_dir, base_iri)
@@ -341,3 +353,137 @@ def ingest_backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_limit(spark: SparkSession, tables_dir: str, n: int | None = 25) -> DataFrame:
     return ledger.file_limit(ledger.csv_candidates(_listing(spark, tables_dir)), n)
+
+
+# exports ---------------------------------------------------------------------
+
+def graph_tables_export(spark: SparkSession, tables_dir: str, out: str | None = None,
+                        base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Write resources, links, identifiers and errors as Parquet; row counts read back.
+
+    ``out`` defaults to a fresh folder under the session's checkpoint folder.
+    Each table is replaced on a re-run, never appended to.
+    """
+    b = _build(spark, tables_dir, base_iri)
+    resources = b.titled_resources.select("br_iri", "omid", "title", "title_defaulted").join(
+        b.flags_after.withColumn("complete", b.complete()), "br_iri"
+    )
+    return tables.export_tables(
+        {
+            "resources": resources,
+            "links": b.enriched_links,
+            "identifiers": graph.identifier_build(b.enriched_links),
+            "errors": b.errors(),
+        },
+        out or scratch_path(spark, "graph-tables"),
+    )
+
+
+def enriched_turtle_export(spark: SparkSession, tables_dir: str, out: str | None = None,
+                           base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Save the enriched graph as Turtle part files; the triples parsed back from them."""
+    out = out or scratch_path(spark, "enriched-ttl")
+    turtle.write_turtle(_build(spark, tables_dir, base_iri).triples, out)
+    return turtle.read_turtle(spark, out)
+
+
+def incomplete_turtle_export(spark: SparkSession, tables_dir: str, out: str | None = None,
+                             base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Save the incomplete subgraph as Turtle only if it has a triple; report what was written.
+
+    The subgraph is materialised once in the checkpoint folder, so the
+    emptiness test, the write and the counts share one computation.
+    """
+    out = out or scratch_path(spark, "incomplete-ttl")
+    sub = checkpoint(incomplete_subgraph(spark, tables_dir, base_iri))
+    written = turtle.write_turtle_nonempty(sub, out)
+    counts = sub.agg(
+        F.count(F.lit(1)).alias("n_triples"), F.count_distinct("subject").alias("n_subjects")
+    )
+    return counts.select(
+        F.lit(written).alias("written"),
+        F.when(F.lit(written), F.col("n_triples")).otherwise(F.lit(0)).cast("bigint").alias("n_triples"),
+        F.when(F.lit(written), F.col("n_subjects")).otherwise(F.lit(0)).cast("bigint").alias("n_subjects"),
+    )
+
+
+# growing the graph -------------------------------------------------------------
+
+def _extended(spark: SparkSession, tables_dir: str, base_iri: str) -> extend.ExtendedGraph:
+    b = _build(spark, tables_dir, base_iri)
+    return extend.extend_graph(_prior(spark, tables_dir), b.resources, b.links, b.crosswalk, base_iri, b.classes)
+
+
+def identifier_sequence(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Stable numbers id/1, id/2, ... for the identifier pairs only enrichment found."""
+    return extend.identifier_sequence(_build(spark, tables_dir, base_iri).enriched_links, base_iri)
+
+
+def prior_graph_extend(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Every resource of the earlier graph and the new records after merging and enrichment."""
+    g = _extended(spark, tables_dir, base_iri)
+    return extend.resource_states(g.resources, g.links)
+
+
+def graph_diff(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Triples the rebuild adds to or removes from the earlier graph."""
+    prior = _prior(spark, tables_dir)
+    return extend.graph_diff(prior, extend.rebuilt_graph(prior, _extended(spark, tables_dir, base_iri)))
+
+
+def provenance_snapshots(
+    spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI, agent: str = SNAPSHOT_AGENT,
+    at: dt.datetime = SNAPSHOT_AT, history_out: str | None = None,
+) -> DataFrame:
+    """One new snapshot per entity the rebuild created or changed, appended to a history table.
+
+    ``history_out`` is the history table to append to; by default a fresh
+    folder under the checkpoint folder.
+    """
+    changed = graph_diff(spark, tables_dir, base_iri).select(F.col("subject").alias("entity_iri"))
+    snaps = checkpoint(
+        provenance.new_snapshots(
+            changed, _prior(spark, tables_dir), read_table(spark, tables_dir, "prov_history"), agent, at
+        )
+    )
+    snaps.write.mode("append").parquet(history_out or scratch_path(spark, "prov-history"))
+    return snaps
+
+
+def _split_by_month(recs: DataFrame, month: str) -> tuple[DataFrame, DataFrame]:
+    early = incremental.folder_month_before(month)
+    return recs.where(early), recs.where(~early)
+
+
+def resources_upsert(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI,
+                     store: str | None = None, batch_from: str = BATCH_FROM_MONTH) -> DataFrame:
+    """Merge the later folders' records into a resource table built from the earlier ones.
+
+    The store is seeded from the earlier records, then the batch is applied
+    once; records of files the store already absorbed are never counted again.
+    """
+    store = store or scratch_path(spark, "resource-store")
+    old, batch = _split_by_month(_build(spark, tables_dir, base_iri).records, batch_from)
+    incremental.apply_resource_batch(spark, store, old, base_iri)
+    incremental.apply_resource_batch(spark, store, batch, base_iri)
+    return incremental.resource_table(incremental.stored_resources(spark, store))
+
+
+def links_upsert(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI,
+                 store: str | None = None, batch_from: str = BATCH_FROM_MONTH) -> DataFrame:
+    """Merge the later folders' input and newly found links into the earlier folders' enriched links."""
+    store = store or scratch_path(spark, "link-store")
+    whole = _build(spark, tables_dir, base_iri)
+    early = incremental.folder_month_before(batch_from)
+    old_build = GraphBuild(whole.rows.where(early), whole.crosswalk, base_iri)
+    batch = whole.records.where(~early)
+    incremental.seed_links(spark, store, old_build.enriched_links, old_build.records)
+    incremental.apply_link_batch(spark, store, batch, whole.titles, whole.crosswalk, base_iri)
+    return incremental.stored_links(spark, store)
+
+
+# near duplicates ---------------------------------------------------------------
+
+def approx_near_duplicate_titles(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Resource pairs whose title word sets have Jaccard similarity of at least ``threshold``."""
+    return similarity.near_duplicate_titles(_build(spark, tables_dir).titles, threshold)

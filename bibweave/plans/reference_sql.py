@@ -453,3 +453,112 @@ SELECT coalesce({FOLDER_MONTH}, 'none') AS month, count(*) AS n_files,
 FROM cand GROUP BY 1"""
 
 FILE_LIMIT_SQL = "WITH " + LEDGER_CTE + " SELECT source_file FROM cand ORDER BY source_file LIMIT 25"
+
+
+# growing the graph -------------------------------------------------------------
+
+NEW_PAIRS = """,
+newp AS (SELECT DISTINCT scheme, literal FROM enriched e
+         WHERE origin = 'enriched'
+           AND NOT EXISTS (SELECT 1 FROM links l WHERE l.scheme = e.scheme AND l.literal = e.literal))"""
+
+IDENTIFIER_SEQUENCE_SQL = ENRICHED + NEW_PAIRS + f""",
+st AS (SELECT coalesce(max(substr(id_iri, {len(B) + 4})::HUGEINT), 0) AS s FROM links
+       WHERE starts_with(id_iri, '{B}id/') AND regexp_full_match(substr(id_iri, {len(B) + 4}), '[0-9]+')),
+num AS (SELECT scheme, literal,
+               (st.s + row_number() OVER (ORDER BY substr(md5(scheme || ':' || literal), 1, 2), scheme, literal))::BIGINT
+                 AS seq_no
+        FROM newp, st)
+SELECT scheme, literal, seq_no, '{B}id/' || seq_no::VARCHAR AS id_iri FROM num"""
+
+# The earlier graph's resources and links, merged with the new ones.
+EXTENDED_CTES = f""",
+p_res AS (SELECT DISTINCT subject AS br_iri FROM prior_triples
+          WHERE predicate = '{RDF_TYPE}' AND object = '{EXPRESSION_CLASS}'),
+p_title AS (SELECT subject AS br_iri, min(object) AS prior_title FROM prior_triples
+            WHERE predicate = '{DCT_TITLE}' AND NOT is_iri GROUP BY subject),
+p_edge AS (SELECT DISTINCT subject AS br_iri, object AS id_iri FROM prior_triples
+           WHERE predicate = '{HAS_IDENTIFIER}' AND is_iri AND subject IN (SELECT br_iri FROM p_res)),
+p_scheme AS (SELECT subject AS id_iri, substr(object, {len(DATACITE) + 1}) AS scheme FROM prior_triples
+             WHERE predicate = '{USES_SCHEME}' AND starts_with(object, '{DATACITE}')),
+p_lit AS (SELECT subject AS id_iri, object AS literal FROM prior_triples
+          WHERE predicate = '{HAS_LITERAL}' AND NOT is_iri),
+p_node AS (SELECT DISTINCT s.id_iri, s.scheme, l.literal FROM p_scheme s JOIN p_lit l USING (id_iri)),
+p_links AS (SELECT e.br_iri, e.id_iri, n.scheme, n.literal, 'input' AS origin
+            FROM p_edge e JOIN p_node n USING (id_iri)),
+xresources AS (
+  SELECT coalesce(p.br_iri, r.br_iri) AS br_iri, r.omid,
+         coalesce(r.raw_title, pt.prior_title) AS raw_title,
+         CASE WHEN p.br_iri IS NOT NULL AND r.br_iri IS NOT NULL THEN 'both'
+              WHEN r.br_iri IS NOT NULL THEN 'new' ELSE 'prior' END AS source
+  FROM p_res p FULL JOIN resources r ON r.br_iri = p.br_iri
+  LEFT JOIN p_title pt ON pt.br_iri = coalesce(p.br_iri, r.br_iri)),
+xtitles AS (
+  SELECT *, CASE WHEN raw_title IS NULL OR regexp_full_match(raw_title, '{WS}*') THEN 'Untitled'
+                 ELSE raw_title END AS title,
+         (raw_title IS NULL OR regexp_full_match(raw_title, '{WS}*')) AS title_defaulted
+  FROM xresources),
+xlinks AS (
+  SELECT br_iri, min(id_iri) AS id_iri, scheme, literal, max(origin) AS origin
+  FROM (SELECT * FROM p_links UNION ALL SELECT * FROM links)
+  GROUP BY br_iri, scheme, literal)"""
+
+
+def _on_extended(ctes: str) -> str:
+    return (
+        ctes.replace("FROM links", "FROM xlinks")
+        .replace("FROM titles", "FROM xtitles")
+        .replace("FROM resources r", "FROM xresources r")
+    )
+
+
+EXTENDED = BUILD + EXTENDED_CTES + "," + _on_extended(ENRICH_CTES)
+
+PRIOR_GRAPH_EXTEND_SQL = EXTENDED + """
+SELECT t.br_iri, t.title, t.title_defaulted, t.source,
+       (SELECT count(*) FROM enriched e WHERE e.br_iri = t.br_iri) AS n_links,
+       (f.has_doi AND f.has_issn AND f.has_wikidata AND f.has_openalex) AS complete
+FROM xtitles t JOIN flags_after f USING (br_iri)"""
+
+BUILT = ", ".join(f"'{p}'" for p in (RDF_TYPE, DCT_TITLE, HAS_IDENTIFIER, USES_SCHEME, HAS_LITERAL))
+
+GRAPH_DIFF_CTES = EXTENDED + "," + _on_extended(_triples_cte()) + f""",
+after_g AS (SELECT * FROM triples
+            UNION SELECT subject, predicate, object, is_iri, datatype FROM prior_triples
+                  WHERE predicate NOT IN ({BUILT})),
+before_g AS (SELECT DISTINCT subject, predicate, object, is_iri, datatype FROM prior_triples),
+diff AS (
+  (SELECT *, 'added' AS change FROM (SELECT * FROM after_g EXCEPT SELECT * FROM before_g))
+  UNION ALL
+  (SELECT *, 'removed' AS change FROM (SELECT * FROM before_g EXCEPT SELECT * FROM after_g)))"""
+
+GRAPH_DIFF_SQL = GRAPH_DIFF_CTES + " SELECT * FROM diff"
+
+PROVENANCE_SNAPSHOTS_SQL = GRAPH_DIFF_CTES + """,
+ents AS (SELECT DISTINCT subject AS entity_iri FROM diff),
+last_no AS (SELECT entity_iri, max(snapshot_no) AS n FROM prov_history GROUP BY entity_iri)
+SELECT e.entity_iri,
+       (CASE WHEN e.entity_iri IN (SELECT subject FROM prior_triples) THEN coalesce(l.n, 0) + 1 ELSE 1 END)::INT
+         AS snapshot_no,
+       CASE WHEN e.entity_iri IN (SELECT subject FROM prior_triples) THEN 'modified' ELSE 'created' END AS change,
+       'EnricherSupport' AS agent, TIMESTAMP '2026-07-01 00:00:00' AS generated_at
+FROM ents e LEFT JOIN last_no l USING (entity_iri)"""
+
+# Merging the later folders into tables of the earlier ones must give the
+# whole-table result.
+RESOURCES_UPSERT_SQL = RESOURCE_BUILD_SQL
+
+GRAPH_TABLES_EXPORT_SQL = ENRICHED + "," + ERRORS + """
+SELECT 'resources' AS table_name, count(*) AS n_rows FROM titles
+UNION ALL SELECT 'links', count(*) FROM enriched
+UNION ALL SELECT 'identifiers', count(*) FROM (SELECT DISTINCT scheme, literal FROM enriched)
+UNION ALL SELECT 'errors', count(*) FROM errors"""
+
+ENRICHED_TURTLE_EXPORT_SQL = GRAPH_TRIPLES_SQL
+
+INCOMPLETE_TURTLE_EXPORT_SQL = WITH_TRIPLES + """,
+g AS (SELECT * FROM triples UNION SELECT subject, predicate, object, is_iri, datatype FROM prior_triples),
+sub AS (SELECT DISTINCT g.* FROM g
+        WHERE g.subject IN (SELECT br_iri FROM incomplete)
+           OR (g.is_iri AND g.object IN (SELECT br_iri FROM incomplete)))
+SELECT count(*) > 0 AS written, count(*) AS n_triples, count(DISTINCT subject) AS n_subjects FROM sub"""
