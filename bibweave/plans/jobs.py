@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 import datetime as dt
 
 from bibweave.functions import ids
-from bibweave.operators import audit, crosswalk, enrich, extend, graph, provenance, records, report, similarity, triples
+from bibweave.operators import (
+    audit, crosswalk, enrich, extend, graph, provenance, records, report, resolver, similarity, triples,
+)
 from bibweave.plans import incremental
 from bibweave.plans.build import DEFAULT_BASE_IRI, GraphBuild, read_table
 from bibweave.session import checkpoint, scratch_path
@@ -487,3 +489,41 @@ def links_upsert(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_B
 def approx_near_duplicate_titles(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Resource pairs whose title word sets have Jaccard similarity of at least ``threshold``."""
     return similarity.near_duplicate_titles(_build(spark, tables_dir).titles, threshold)
+
+
+# lookups ---------------------------------------------------------------------
+
+RESOLVER_SERVICE = "normalizer"
+CACHE_MAX_AGE_DAYS = 365
+
+
+def _as_of(crosswalk_df: DataFrame):
+    """The crosswalk's newest answer time: the refresh runs 'now' relative to the cache."""
+    return crosswalk_df.agg(F.max("fetched_at")).first()[0]
+
+
+def resolver_lookup(spark: SparkSession, tables_dir: str, lookup=resolver.normalizing_resolver,
+                    errors_out: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Crosswalk rows a lookup function gives for the graph's keys the crosswalk lacks.
+
+    Every distinct title and identifier key of the built graph that has no
+    row in the crosswalk is looked up once; failed lookups are written as
+    ``lookup_failed`` error rows to ``errors_out`` (default: a fresh folder
+    under the checkpoint folder).
+    """
+    b = _build(spark, tables_dir)
+    keys = resolver.lookup_keys(b.titles, b.links)
+    found, errors = resolver.resolver_lookup(
+        keys, lookup, b.crosswalk, RESOLVER_SERVICE, _as_of(b.crosswalk), partitions
+    )
+    errors.write.mode("overwrite").parquet(errors_out or scratch_path(spark, "lookup-errors"))
+    return found
+
+
+def resolver_cache_refresh(spark: SparkSession, tables_dir: str, lookup=resolver.normalizing_resolver,
+                           max_age_days: int = CACHE_MAX_AGE_DAYS, partitions: int | None = None) -> DataFrame:
+    """The crosswalk after looking up again every key whose answers are old or all failed."""
+    cache = read_table(spark, tables_dir, "id_crosswalk")
+    as_of = _as_of(cache)
+    calls = resolver.call_resolver(resolver.stale_keys(cache, as_of, max_age_days), lookup, partitions)
+    return resolver.merge_answers(cache, resolver.as_crosswalk(calls, RESOLVER_SERVICE, as_of))

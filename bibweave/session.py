@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import importlib
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +54,32 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str = "bibweave") -> None:
+    """Make ``package`` importable in Python workers, once per Spark application.
+
+    Steps that run Python in tasks (``mapInPandas``) refer to the package's
+    functions by module name.  Where the package is installed on every
+    executor this is a no-op in effect; otherwise the package is zipped on
+    the driver and handed to ``SparkContext.addPyFile``, which distributes
+    it like ``--py-files``.
+    """
+    sc = spark.sparkContext
+    key = (sc.applicationId, package)
+    if key in _SHIPPED:
+        return
+    module = importlib.import_module(package)
+    folder = os.path.dirname(os.path.abspath(module.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="pkg-"), f"{package}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for dirpath, _, files in os.walk(folder):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(folder)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
