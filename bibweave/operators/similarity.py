@@ -1,17 +1,21 @@
 """Near-duplicate titles: resource pairs whose title word sets have Jaccard
 similarity at or above a threshold.
 
-The search is an exact set-similarity join with prefix filtering: order the
-words of every set by how rare they are across all sets, and keep the first
-``n - ceil(t * n) + 1`` words of a set of size ``n`` as its prefix.  Two sets
-with Jaccard ``>= t`` always share a prefix word, so joining on prefix words
-and then computing the exact similarity finds every true pair and no false
-one.  Rare words come first, so the join groups are small; sets whose sizes
-cannot reach the threshold are pruned inside the join condition.
-
-Identical word sets are collapsed before the join, so a title repeated in
-thousands of records is one set; its resources are paired only in the final
-output, which must list those pairs anyway.
+Candidates come from MinHash with banding.  Every distinct word set gets
+``bands * rows`` min-hashes (one seeded 64-bit hash per position, minimised
+over its words, all JVM-side); a band is ``rows`` consecutive min-hashes, and
+two sets sharing any whole band become a candidate.  A pair with similarity
+``s`` is a candidate with probability ``1 - (1 - s**rows) ** bands``: with the
+default 20 bands of 5 rows that is 0.9997 at ``s = 0.8`` and 0.47 at
+``s = 0.5``, falling to nothing for unrelated titles.  Every candidate is then
+checked with the exact Jaccard similarity, so no pair below the threshold is
+returned, and a missed true pair is a 1-in-3000 event.
+
+Unlike prefix filtering this does not depend on rare words: titles drawn from
+a small vocabulary still spread over many band buckets.  Identical word sets
+are collapsed before hashing, so a title repeated in thousands of records is
+one set; its resources are paired only in the final output, which must list
+those pairs anyway.
 """
 
 from __future__ import annotations
@@ -38,7 +42,26 @@ def _min_overlap_size(n, t: float):
     return F.ceil(n * F.lit(t) - F.lit(1e-9)).cast("int")
 
 
-def near_duplicate_titles(titles: DataFrame, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
+def minhash_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Per set: ``bands`` rows of (band, key), each key hashing ``rows`` seeded min-hashes.
+
+    The min-hashes are plain aggregates over the exploded words, so they stay
+    in generated code; a set's words are adjacent within a task, so the
+    partial aggregation folds them before the shuffle.
+    """
+    words = sets.select("set_id", F.explode("wset").alias("w"))
+    mins = words.groupBy("set_id").agg(
+        *[F.min(F.xxhash64("w", F.lit(seed))).alias(f"m{seed}") for seed in range(bands * rows)]
+    )
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"), F.xxhash64(*[f"m{i}" for i in range(b * rows, (b + 1) * rows)]).alias("key"))
+        for b in range(bands)
+    ])
+    return mins.select("set_id", F.inline(band_keys))
+
+
+def near_duplicate_titles(titles: DataFrame, threshold: float = 0.8, min_words: int = 3,
+                          bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs (iri_a < iri_b) of resources whose title word sets reach ``threshold``.
 
     ``titles`` has br_iri, title, title_defaulted.  Defaulted titles and
@@ -54,24 +77,12 @@ def near_duplicate_titles(titles: DataFrame, threshold: float = 0.8, min_words:
         .withColumn("set_id", F.md5(F.array_join("wset", " ")))
     )
     sets = res.groupBy("set_id").agg(F.first("wset").alias("wset")).withColumn("n", F.size("wset"))
-
-    # Global word order: rarest first, then the word itself.
-    words = sets.select("set_id", F.explode("wset").alias("word"))
-    freq = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ordered = (
-        words.join(freq, "word")
-        .groupBy("set_id")
-        .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ranked"))
-        .join(sets.select("set_id", "n"), "set_id")
-    )
-    prefix_len = F.col("n") - _min_overlap_size(F.col("n"), threshold) + 1
-    prefixes = ordered.select(
-        "set_id", "n", F.explode(F.slice(F.col("ranked.word"), 1, prefix_len)).alias("word")
-    )
-    a = prefixes.alias("a")
-    b = prefixes.alias("b")
+    keyed = minhash_bands(sets, bands, rows).join(sets.select("set_id", "n"), "set_id")
+    a = keyed.alias("a")
+    b = keyed.alias("b")
     cond = (
-        (F.col("a.word") == F.col("b.word"))
+        (F.col("a.band") == F.col("b.band"))
+        & (F.col("a.key") == F.col("b.key"))
         & (F.col("a.set_id") < F.col("b.set_id"))
         & (F.col("b.n") >= _min_overlap_size(F.col("a.n"), threshold))
         & (F.col("a.n") >= _min_overlap_size(F.col("b.n"), threshold))
