@@ -70,10 +70,6 @@ def best_answers(crosswalk: DataFrame, classes: Sequence[str] = ids.REQUIRED_CLA
     )
 
 
-def held_classes(links: DataFrame, classes: Sequence[str] = ids.REQUIRED_CLASSES) -> DataFrame:
-    return links.select("br_iri", ids.class_or_name(F.col("scheme"), classes).alias("cls")).distinct()
-
-
 def _as_links(chosen: DataFrame, base_iri: str) -> DataFrame:
     return chosen.select(
         "br_iri",
@@ -84,21 +80,47 @@ def _as_links(chosen: DataFrame, base_iri: str) -> DataFrame:
     )
 
 
+def _pick_unheld(cand: DataFrame, held: DataFrame, classes: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Best candidate per (resource, class), for classes the resource does not hold.
+
+    Candidates and held classes are unioned and grouped once on
+    ``(br_iri, cls)``: a single shuffle with map-side folding stands in for
+    an anti-join (a distinct and a join) followed by a group-by.
+    """
+    rank = F.struct(
+        F.col("priority").isNull().alias("no_priority"), F.col("priority").alias("priority"),
+        F.col("to_literal").alias("to_literal"), F.col("to_scheme").alias("to_scheme"),
+        *[F.col(c).alias(c) for c in carry],
+    )
+    c = cand.select("br_iri", "cls", rank.alias("r"), F.lit(False).alias("held"))
+    h = held.select(
+        "br_iri", ids.class_or_name(F.col("scheme"), classes).alias("cls"),
+        F.lit(None).cast(c.schema["r"].dataType).alias("r"), F.lit(True).alias("held"),
+    )
+    return (
+        c.unionByName(h)
+        .groupBy("br_iri", "cls")
+        .agg(F.min("r").alias("r"), F.bool_or("held").alias("held"))
+        .where(~F.col("held") & F.col("r").isNotNull())
+        .select("br_iri", "cls", "r.to_scheme", "r.to_literal", "r.priority", *[f"r.{c}" for c in carry])
+    )
+
+
 def title_candidates(
     titles: DataFrame, links: DataFrame, best: DataFrame, classes: Sequence[str] = ids.REQUIRED_CLASSES
 ) -> DataFrame:
     """Chosen title answers per resource and class, before turning them into links.
 
     ``titles`` has br_iri, title, title_defaulted; ``best`` comes from
-    :func:`best_answers`.  Columns: br_iri, cls, from_scheme, from_key,
-    to_scheme, to_literal, priority.
+    :func:`best_answers`.  Columns: br_iri, cls, to_scheme, to_literal,
+    priority, from_key, from_scheme.
     """
     keys = titles.where(~F.col("title_defaulted")).select(
         "br_iri", text.title_key(F.col("title")).alias("from_key")
     )
-    answers = best.where(F.col("from_scheme") == TITLE_SCHEME)
+    answers = best.where(F.col("from_scheme") == TITLE_SCHEME).drop("from_scheme")
     cand = keys.join(answers, "from_key")
-    return cand.join(held_classes(links, classes), ["br_iri", "cls"], "left_anti")
+    return _pick_unheld(cand, links, classes, carry=("from_key",)).withColumn("from_scheme", F.lit(TITLE_SCHEME))
 
 
 def enrich_by_title(
@@ -125,12 +147,7 @@ def identifier_candidates(
     cand = held.select(
         "br_iri", F.col("scheme").alias("from_scheme"), F.col("literal").alias("from_key")
     ).join(answers, ["from_scheme", "from_key"])
-    cand = cand.join(held_classes(held, classes), ["br_iri", "cls"], "left_anti")
-    return (
-        cand.groupBy("br_iri", "cls")
-        .agg(F.min(_rank()).alias("r"))
-        .select("br_iri", "cls", "r.to_scheme", "r.to_literal", "r.priority")
-    )
+    return _pick_unheld(cand, held, classes)
 
 
 def enrich_by_identifier(
