@@ -2,7 +2,7 @@
 
 Every function maps DataFrames to DataFrames and stays narrow except for the
 one deduplication of re-delivered rows, which shuffles a four-column
-projection, not the full row.
+projection, not the full row, before any per-row parsing.
 """
 
 from __future__ import annotations
@@ -23,20 +23,21 @@ def _present(rows: DataFrame, name: str):
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One row per (source_file, row_no): re-delivered copies collapse to one.
 
-    An absent ``id`` or ``title`` column reads as null.
+    Re-deliveries are exact copies, so a plain ``distinct`` over the four
+    projected columns is enough; it groups on keys alone and plans as a hash
+    aggregate, where keeping one arbitrary copy would need string buffers
+    and a sort-based aggregate.  An absent ``id`` or ``title`` column reads
+    as null.
     """
     projected = rows.select(
         "source_file", "row_no", _present(rows, "id").alias("id"), _present(rows, "title").alias("title")
     )
-    return projected.dropDuplicates(ROW_KEY)
+    return projected.distinct()
 
 
 def row_select(rows: DataFrame) -> DataFrame:
     """Rows that carry an id value (blank counts), as stored."""
-    kept = rows.select(
-        "source_file", "row_no", _present(rows, "id").alias("id"), _present(rows, "title").alias("title")
-    ).where(F.col("id").isNotNull() & (F.col("id") != ""))
-    return kept.dropDuplicates(ROW_KEY)
+    return distinct_rows(rows).where(F.col("id").isNotNull() & (F.col("id") != ""))
 
 
 def id_tokens(rows: DataFrame) -> DataFrame:
@@ -62,13 +63,15 @@ def record_extract(rows: DataFrame, deduplicate: bool = True) -> DataFrame:
 
     Rows without a key are dropped without an error.  ``deduplicate=False``
     is for inputs already unique per (source_file, row_no), such as a scan.
+    Re-delivered copies collapse first, so the tokenising runs after that
+    shuffle, spread over all its partitions.
     """
-    recs = (
-        _keyed(rows)
+    source = distinct_rows(rows) if deduplicate else rows
+    return (
+        _keyed(source)
         .where(F.col("omid").isNotNull() & (F.col("omid") != ""))
         .select("source_file", "row_no", "omid", ids.other_ids(F.col("tokens")).alias("others"), "title")
     )
-    return recs.dropDuplicates(ROW_KEY) if deduplicate else recs
 
 
 def superseded_keys(rows: DataFrame) -> DataFrame:
