@@ -70,3 +70,37 @@ def missing_classes(flags: dict[str, Column], classes: Sequence[str] = REQUIRED_
     return F.filter(
         F.array(*[F.when(~flags[c], F.lit(c)) for c in classes]), lambda x: x.isNotNull()
     )
+
+
+# Syntax rules per class, as published for each identifier system: a DOI is
+# "10." + a 4 to 9 digit registrant code + "/" + a suffix; an ISSN is seven
+# digits and a check character; Wikidata items are Q + digits; OpenAlex ids
+# are one of W, A, S, I, C, P, F (works, authors, sources, institutions,
+# concepts, publishers, funders) + digits.
+DOI_PATTERN = r"^10\.[0-9]{4,9}/\S+$"
+ISSN_PATTERN = r"^[0-9]{4}-?[0-9]{3}[0-9Xx]$"
+WIKIDATA_PATTERN = r"^Q[0-9]+$"
+OPENALEX_PATTERN = r"^[WASICPF][0-9]+$"
+
+
+def issn_check_ok(literal: Column) -> Column:
+    """True when the ISSN's last character is its mod-11 check digit (10 written as X)."""
+    digits = F.regexp_replace(literal, "-", "")
+    weighted = F.aggregate(
+        F.sequence(F.lit(0), F.lit(6)),
+        F.lit(0),
+        lambda acc, i: acc + F.substring(digits, i + 1, 1).cast("int") * (F.lit(8) - i),
+    )
+    check = (F.lit(11) - weighted % 11) % 11
+    want = F.when(check == 10, F.lit("X")).otherwise(check.cast("string"))
+    return F.upper(F.substring(digits, 8, 1)) == want
+
+
+def literal_well_formed(cls: Column, literal: Column) -> Column:
+    """Whether a literal follows its class's syntax; null for classes without a rule."""
+    return (
+        F.when(cls == "doi", literal.rlike(DOI_PATTERN))
+        .when(cls == "issn", literal.rlike(ISSN_PATTERN) & F.coalesce(issn_check_ok(literal), F.lit(False)))
+        .when(cls == "wikidata", literal.rlike(WIKIDATA_PATTERN))
+        .when(cls == "openalex", literal.rlike(OPENALEX_PATTERN))
+    )

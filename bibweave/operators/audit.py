@@ -248,3 +248,20 @@ def missing_pattern_counts(incomplete: DataFrame, resources: DataFrame, classes:
         .crossJoin(total)
         .select("missing_key", "n_resources", (F.col("n_resources") / F.col("n_all")).alias("share"))
     )
+
+
+def identifier_syntax_report(links: DataFrame, classes: Sequence[str] = ids.REQUIRED_CLASSES) -> DataFrame:
+    """Per scheme spelling of a required class: links, distinct literals and those breaking the class's syntax.
+
+    Found and read links are counted apart, so a crosswalk that answers
+    malformed identifiers shows up on its own.
+    """
+    cls = ids.scheme_class(F.col("scheme"), classes)
+    checked = links.select("scheme", cls.alias("class"), "literal", "origin").where(F.col("class").isNotNull())
+    bad = ~ids.literal_well_formed(F.col("class"), F.col("literal"))
+    return checked.groupBy("class", "scheme", "origin").agg(
+        F.count(F.lit(1)).alias("n_links"),
+        F.count_distinct("literal").alias("n_literals"),
+        F.count_if(bad).alias("n_malformed"),
+        F.count_distinct(F.when(bad, F.col("literal"))).alias("n_malformed_literals"),
+    )

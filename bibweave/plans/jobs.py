@@ -527,3 +527,8 @@ def resolver_cache_refresh(spark: SparkSession, tables_dir: str, lookup=resolver
     as_of = _as_of(cache)
     calls = resolver.call_resolver(resolver.stale_keys(cache, as_of, max_age_days), lookup, partitions)
     return resolver.merge_answers(cache, resolver.as_crosswalk(calls, RESOLVER_SERVICE, as_of))
+
+
+def identifier_syntax_report(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Links of the enriched graph whose literals break their identifier system's syntax, counted per scheme."""
+    return audit.identifier_syntax_report(_build(spark, tables_dir, base_iri).enriched_links)

@@ -129,3 +129,57 @@ def test_union_is_idempotent_and_enrichment_keeps_links(spark):
     assert before < after
     sub = triples.incomplete_subgraph(g, b.incomplete)
     assert sub.exceptAll(g).count() == 0
+
+
+def _well_formed_py(cls, lit):
+    import re
+
+    from bibweave.operators.resolver import issn_check_ok
+
+    if cls == "doi":
+        return re.fullmatch(r"10\.[0-9]{4,9}/\S+", lit) is not None
+    if cls == "issn":
+        return re.fullmatch(r"[0-9]{4}-?[0-9]{3}[0-9Xx]", lit) is not None and issn_check_ok(lit.replace("-", ""))
+    if cls == "wikidata":
+        return re.fullmatch(r"Q[0-9]+", lit) is not None
+    return re.fullmatch(r"[WASICPF][0-9]+", lit) is not None
+
+
+def test_identifier_syntax_matches_python_rules(spark):
+    import compare as C
+    from bibweave.functions import ids
+    from bibweave.plans import jobs
+
+    folder = C.tables_dir("sf0.001")
+    links = GraphBuild.from_tables(spark, folder).enriched_links
+    checked = links.select("scheme", ids.scheme_class(F.col("scheme")).alias("c"), "literal", "origin").where("c is not null")
+    want = {}
+    for r in checked.collect():
+        k = (r.c, r.scheme, r.origin)
+        n, bad = want.get(k, (0, 0))
+        want[k] = (n + 1, bad + (0 if _well_formed_py(r.c, r.literal) else 1))
+    got = {(r["class"], r.scheme, r.origin): (r.n_links, r.n_malformed)
+           for r in jobs.identifier_syntax_report(spark, folder).collect()}
+    assert got == want
+    odd = spark.createDataFrame(
+        # Made-up literals: a valid and a broken ISSN, a DOI without registrant, odd OpenAlex letters.
+        [("issn", "0378-5955"), ("issn", "0378-5954"), ("doi", "10.1/x"), ("openalex", "Z1"), ("wikidata", "Q42")],
+        "c string, lit string",
+    ).select(ids.literal_well_formed(F.col("c"), F.col("lit")).alias("ok"))
+    assert [r.ok for r in odd.collect()] == [True, False, False, False, True]
+
+
+def test_saved_output_shape_and_sequence_mode(spark):
+    import datetime as dt
+
+    from bibweave.operators import extend
+
+    # Made-up titles; four of them resolve to a DOI.
+    rows = [(f"omid:br/{i}", f"Title {i}") for i in range(10)]
+    cw = [(i, "title", f"title {i}", "doi", f"10.5555/t{i}", 1, "s", dt.datetime(2025, 1, 1)) for i in range(4)]
+    b = build(spark, rows, cw)
+    sub = triples.incomplete_subgraph(b.triples, b.incomplete)
+    assert sub.count() == 10 + 10 + 4
+    seq = extend.identifier_sequence(b.enriched_links, B)
+    renumbered = extend.renumber_links(b.enriched_links, seq)
+    assert sorted(r.id_iri for r in renumbered.collect()) == sorted(f"{B}id/{n}" for n in range(1, 5))
