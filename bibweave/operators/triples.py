@@ -50,26 +50,40 @@ def resource_triples(titles: DataFrame) -> DataFrame:
     )
 
 
-def link_triples(links: DataFrame, labels: bool = False) -> DataFrame:
-    """Link edges and identifier-node triples, deduplicated.
-
-    Each link expands to its edge and the three (or four, with labels)
-    triples of its identifier node; one distinct over that expansion is a
-    single shuffle, and its map-side half folds repeats of a hot identifier
-    before they leave the task.
-    """
+def _node_parts(labels: bool):
     i = F.col("id_iri")
     parts = [
-        _iri_triple(F.col("br_iri"), HAS_IDENTIFIER, i),
         _iri_triple(i, RDF_TYPE, F.lit(IDENTIFIER_CLASS)),
         _iri_triple(i, USES_SCHEME, F.concat(F.lit(DATACITE), text.iri_escape(F.col("scheme")))),
         _lit_triple(i, HAS_LITERAL, F.col("literal")),
     ]
     if labels:
         parts.append(_lit_triple(i, RDFS_LABEL, F.concat(F.lit("identifier "), F.col("literal"))))
+    return parts
+
+
+def link_triples(links: DataFrame, labels: bool = False) -> DataFrame:
+    """Link edges and identifier-node triples, deduplicated.
+
+    Each link expands to its edge and the three (or four, with labels)
+    triples of its identifier node; one distinct over that expansion is a
+    single shuffle, and its map-side half folds repeats of a hot identifier
+    before they leave the task.
+    """
+    parts = [_iri_triple(F.col("br_iri"), HAS_IDENTIFIER, F.col("id_iri")), *_node_parts(labels)]
     return links.select(F.inline(F.array(*parts))).distinct()
 
 
+def edge_triples(links: DataFrame) -> DataFrame:
+    """The resource-to-identifier edges of ``links``, deduplicated."""
+    return links.select(F.inline(F.array(_iri_triple(F.col("br_iri"), HAS_IDENTIFIER, F.col("id_iri"))))).distinct()
+
+
+def node_triples(links: DataFrame, labels: bool = False) -> DataFrame:
+    """The identifier-node triples of the nodes ``links`` reference, deduplicated."""
+    return links.select(F.inline(F.array(*_node_parts(labels)))).distinct()
+
+
 def graph_triples(titles: DataFrame, links: DataFrame, labels: bool = False) -> DataFrame:
     """All triples of a graph given its final titles and its links, as a set."""
     return resource_triples(titles).unionByName(link_triples(links, labels))
