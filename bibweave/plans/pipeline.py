@@ -109,9 +109,10 @@ def incremental_run(
     graph.check_base_iri(base_iri)
     pending = ledger.ledger_skip(landing.csv_discover(spark, root), ledger.read_ledger(spark, ledger_path))
     files = sorted(r.source_file for r in pending.toLocalIterator())
-    build, scan_errors = build_from_files(spark, root, files, crosswalk, base_iri)
     if not files:
-        return RunResult(build, files, False)
+        nothing = spark.createDataFrame([], landing.ROWS_SCHEMA)
+        return RunResult(GraphBuild(nothing, crosswalk, base_iri, rows_unique=True), files, False)
+    build, scan_errors = build_from_files(spark, root, files, crosswalk, base_iri)
     written = write_outputs(build, scan_errors, out)
     ledger.append_ledger(spark.createDataFrame([(f,) for f in files], "source_file string"), ledger_path)
     return RunResult(build, files, written)
