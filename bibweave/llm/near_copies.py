@@ -102,13 +102,37 @@ def _allowed(a: str, b: str) -> Column:
     return (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (of - t) / F.lit(of + t)
 
 
+def _similar(pairs: DataFrame, parts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are similar: the fragments' common shingles are counted apart and summed."""
+    sizes = profiles.select("doc_id", "n_shingles")
+    overlap = (
+        pairs.join(parts.select(F.col("doc_id").alias("a"), "fragment", F.col("part").alias("part_a")), "a")
+        .join(parts.select(F.col("doc_id").alias("b"), "fragment", F.col("part").alias("part_b")), ["b", "fragment"])
+        .groupBy("a", "b")
+        .agg(F.sum(F.size(F.array_intersect("part_a", "part_b"))).alias("common"))
+    )
+    t, of = SIMILARITY
+    return (
+        overlap.join(sizes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a")), "a")
+        .join(sizes.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b")), "b")
+        .where(of * F.col("common") >= t * (F.col("n_a") + F.col("n_b") - F.col("common")))
+        .select("a", "b")
+    )
+
+
+def _with_groups(df: DataFrame, groups: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the group of the document in ``column``; one that has no link is its own group."""
+    found = groups.select(F.col("node").alias(column), F.col("component").alias(name))
+    return df.join(found, column, "left").withColumn(name, F.coalesce(name, column))
+
+
 def similar_pairs(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs a < b of similar documents that connect all similar ones; ``profiles`` has one row per class.
 
-    Within a band, each document is first compared with the smallest one.  Those
-    that surely match form provisional groups, and then only documents of
-    different groups are compared with each other.  So a group of many near copies
-    doesn't lead to all its pairs, and still no connection is lost.
+    Within a band, each document is first compared with the smallest one.  After
+    that, only documents of different groups are compared with each other.  So a
+    group of many near copies doesn't lead to all its pairs, and still no
+    connection is lost.
     """
     bands = profiles.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
@@ -128,8 +152,8 @@ def similar_pairs(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         .select(F.col("first").alias("a"), F.col("x.doc_id").alias("b"), (at_most <= allowed).alias("sure")),
         "near-pairs",
     )
-    groups = connected_components(near.where("sure")).withColumnsRenamed({"node": "doc_id", "component": "group"})
-    grouped = members.select("band", "doc_id").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    # Pairs across groups are first sought with the groups that are sure without a look at the sets.
+    grouped = _with_groups(members.select("band", "doc_id"), connected_components(near.where("sure")), "doc_id", "group")
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     left = grouped.join(mixed, "band", "left_semi").join(sketched, "doc_id")
     across = (
@@ -138,24 +162,16 @@ def similar_pairs(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.group") != F.col("y.group")) & (differ <= allowed))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
-    pairs = stored(near.select("a", "b").unionByName(across).distinct(), "pairs")
-
-    wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    parts = stored(_fragments(docs.join(wanted, "doc_id", "left_semi")), "fragments")
-    sizes = profiles.select("doc_id", "n_shingles")
-    overlap = (
-        pairs.join(parts.select(F.col("doc_id").alias("a"), "fragment", F.col("part").alias("part_a")), "a")
-        .join(parts.select(F.col("doc_id").alias("b"), "fragment", F.col("part").alias("part_b")), ["b", "fragment"])
-        .groupBy("a", "b")
-        .agg(F.sum(F.size(F.array_intersect("part_a", "part_b"))).alias("common"))
-    )
-    t, of = SIMILARITY
-    return (
-        overlap.join(sizes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a")), "a")
-        .join(sizes.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b")), "b")
-        .where(of * F.col("common") >= t * (F.col("n_a") + F.col("n_b") - F.col("common")))
-        .select("a", "b")
-    )
+    across = stored(across.distinct(), "pairs-across")
+
+    near = near.select("a", "b")
+    wanted = near.unionByName(across).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # A merge join at every size: the ids grow with the documents, and a broadcast would end somewhere.
+    parts = stored(_fragments(docs.join(wanted.hint("merge"), "doc_id", "left_semi")), "fragments")
+    links = stored(_similar(near, parts, profiles), "links")
+    groups = connected_components(links)
+    open_ = _with_groups(_with_groups(across, groups, "a", "group_a"), groups, "b", "group_b").where("group_a <> group_b")
+    return links.unionByName(_similar(open_.select("a", "b"), parts, profiles))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
