@@ -102,8 +102,11 @@ def _allowed(a: str, b: str) -> Column:
     return (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (of - t) / F.lit(of + t)
 
 
-def _similar(pairs: DataFrame, parts: DataFrame, profiles: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) that are similar: the fragments' common shingles are counted apart and summed."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # A merge join at every size: the ids grow with the documents, and a broadcast would end somewhere.
+    parts = stored(_fragments(docs.join(wanted.hint("merge"), "doc_id", "left_semi")), "fragments")
     sizes = profiles.select("doc_id", "n_shingles")
     overlap = (
         pairs.join(parts.select(F.col("doc_id").alias("a"), "fragment", F.col("part").alias("part_a")), "a")
@@ -120,12 +123,6 @@ def _similar(pairs: DataFrame, parts: DataFrame, profiles: DataFrame) -> DataFra
     )
 
 
-def _with_groups(df: DataFrame, groups: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the group of the document in ``column``; one that has no link is its own group."""
-    found = groups.select(F.col("node").alias(column), F.col("component").alias(name))
-    return df.join(found, column, "left").withColumn(name, F.coalesce(name, column))
-
-
 def similar_pairs(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs a < b of similar documents that connect all similar ones; ``profiles`` has one row per class.
 
@@ -141,19 +138,18 @@ def similar_pairs(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     best = stars.groupBy("doc_id").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("first"))
     sketched = profiles.select("doc_id", "n_shingles", *_SKETCH)
 
-    size = 64.0 * SKETCH_WORDS
     differ, allowed = _difference("x", "y"), _allowed("x", "y")
-    # What the sketch says the difference is, with six standard deviations on top.
-    at_most = -size / 2 * F.log(F.greatest(1 - 2 * differ / size, F.lit(1e-9))) * (1 + 6 * (2 / size) ** 0.5) + 1
     near = stored(
         best.join(sketched.alias("x"), F.col("x.doc_id") == best["doc_id"])
         .join(sketched.alias("y"), F.col("y.doc_id") == F.col("first"))
         .where(differ <= allowed)
-        .select(F.col("first").alias("a"), F.col("x.doc_id").alias("b"), (at_most <= allowed).alias("sure")),
+        .select(F.col("first").alias("a"), F.col("x.doc_id").alias("b")),
         "near-pairs",
     )
-    # Pairs across groups are first sought with the groups that are sure without a look at the sets.
-    grouped = _with_groups(members.select("band", "doc_id"), connected_components(near.where("sure")), "doc_id", "group")
+    links = stored(_similar(near, docs, profiles), "links")
+
+    groups = connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "group"})
+    grouped = members.select("band", "doc_id").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     left = grouped.join(mixed, "band", "left_semi").join(sketched, "doc_id")
     across = (
@@ -162,16 +158,7 @@ def similar_pairs(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.group") != F.col("y.group")) & (differ <= allowed))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
-    across = stored(across.distinct(), "pairs-across")
-
-    near = near.select("a", "b")
-    wanted = near.unionByName(across).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # A merge join at every size: the ids grow with the documents, and a broadcast would end somewhere.
-    parts = stored(_fragments(docs.join(wanted.hint("merge"), "doc_id", "left_semi")), "fragments")
-    links = stored(_similar(near, parts, profiles), "links")
-    groups = connected_components(links)
-    open_ = _with_groups(_with_groups(across, groups, "a", "group_a"), groups, "b", "group_b").where("group_a <> group_b")
-    return links.unionByName(_similar(open_.select("a", "b"), parts, profiles))
+    return links.unionByName(_similar(stored(across.distinct(), "pairs-across"), docs, profiles))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
