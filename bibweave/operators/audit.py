@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bibweave.functions import ids, text
 from bibweave.operators.graph import complete_col, missing_of
+from bibweave.operators.components import connected_components
 from bibweave.session import checkpoint
 
 
@@ -101,47 +102,18 @@ def identifier_clusters(
     links: DataFrame,
     skip_classes: Sequence[str] = ("issn",),
     classes: Sequence[str] = ids.REQUIRED_CLASSES,
-    max_rounds: int = 100,
 ) -> DataFrame:
-    """Connected components of resources joined by shared identifiers.
-
-    Min-label propagation on the bipartite resource/identifier graph: each
-    round gives every identifier the smallest label of its resources, then
-    every resource the smallest label of its identifiers.  All steps are
-    partial min-aggregations, so a hot identifier folds map-side; each round
-    is checkpointed, and the driver loop only tests for convergence.
-    Only identifiers held by two or more resources take part.
+    """Connected components of resources joined by shared identifiers, however long the chains.
+
+    Each identifier ties its resources to the smallest of them, which a partial
+    aggregation finds, so a hot identifier never gathers its resources in one place.
     """
     cls = ids.scheme_class(F.col("scheme"), classes)
-    keep = ~F.coalesce(cls.isin(list(skip_classes)), F.lit(False))
-    edges = links.where(keep).select("br_iri", F.xxhash64("scheme", "literal").alias("h"), "scheme", "literal")
-    shared = edges.groupBy("h", "scheme", "literal").agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
-    edges = checkpoint(
-        edges.join(shared.select("h", "scheme", "literal"), ["h", "scheme", "literal"], "left_semi").select(
-            "br_iri", F.struct("h", "scheme", "literal").alias("node")
-        )
-    )
-    labels = checkpoint(edges.select("br_iri").distinct().withColumn("label", F.col("br_iri")))
-    for _ in range(max_rounds):
-        node_label = edges.join(labels, "br_iri").groupBy("node").agg(F.min("label").alias("nl"))
-        proposed = edges.join(node_label, "node").groupBy("br_iri").agg(F.min("nl").alias("nl"))
-        new_labels = checkpoint(
-            labels.join(proposed, "br_iri", "left").select(
-                "br_iri",
-                F.least("label", F.coalesce("nl", "label")).alias("label"),
-                F.coalesce(F.col("nl") < F.col("label"), F.lit(False)).alias("moved"),
-            )
-        )
-        settled = new_labels.where("moved").isEmpty()
-        labels = new_labels.drop("moved")
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"clusters did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").where(F.col("cluster_size") >= 2).select(
-        "br_iri", F.col("label").alias("cluster"), "cluster_size"
-    )
+    held = links.where(~F.coalesce(cls.isin(list(skip_classes)), F.lit(False))).select("br_iri", "scheme", "literal")
+    smallest = held.groupBy("scheme", "literal").agg(F.min("br_iri").alias("b"), F.max("br_iri").alias("last")).where("b < last")
+    found = checkpoint(connected_components(held.join(smallest, ["scheme", "literal"]).select(F.col("br_iri").alias("a"), "b")))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return found.join(sizes, "component").select(F.col("node").alias("br_iri"), F.col("component").alias("cluster"), "cluster_size")
 
 
 def doi_case_variants(links: DataFrame, crosswalk: DataFrame, classes: Sequence[str] = ids.REQUIRED_CLASSES) -> DataFrame:

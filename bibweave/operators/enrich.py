@@ -22,6 +22,8 @@ execution splits skewed partitions.
 
 from __future__ import annotations
 
+import itertools
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -197,7 +199,6 @@ def enrich_until_stable(
     crosswalk: DataFrame,
     base_iri: str,
     classes: Sequence[str] = ids.REQUIRED_CLASSES,
-    max_rounds: int = 50,
 ) -> DataFrame:
     """Repeat identifier lookups until a round adds nothing; adds ``round_no``.
 
@@ -209,7 +210,7 @@ def enrich_until_stable(
     held = links.select(*LINK_COLUMNS, F.lit(0).alias("round_no"))
     by_title = enrich_by_title(titles, links, crosswalk, base_iri, classes, best)
     held = checkpoint(held.unionByName(by_title.withColumn("round_no", F.lit(1))))
-    for round_no in range(2, max_rounds + 2):
+    for round_no in itertools.count(2):  # ends by itself: each round adds a class to some resource
         found = checkpoint(
             enrich_by_identifier(held.drop("round_no"), crosswalk, base_iri, classes, best).withColumn(
                 "round_no", F.lit(round_no)
@@ -218,4 +219,3 @@ def enrich_until_stable(
         if found.isEmpty():
             return held
         held = checkpoint(held.unionByName(found))
-    raise RuntimeError(f"enrichment did not settle within {max_rounds} rounds")

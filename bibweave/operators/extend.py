@@ -219,7 +219,7 @@ def identifier_sequence(links: DataFrame, base_iri: str) -> DataFrame:
     )
     tail = F.col("id_iri").substr(len(prefix) + 1, 1 << 30)
     start = inputs.where(F.col("id_iri").startswith(prefix) & tail.rlike("^[0-9]+$")).agg(
-        F.coalesce(F.max(tail.cast("decimal(38,0)")), F.lit(0)).cast("bigint").alias("start")
+        F.coalesce(F.max(tail.try_cast("bigint")), F.lit(0)).alias("start")  # longer numbers are no sequence numbers
     )
     bucket = F.substring(F.md5(F.concat("scheme", F.lit(":"), "literal")), 1, 2)
     ordered = new.withColumn("bucket", bucket).orderBy("bucket", "scheme", "literal")

@@ -97,7 +97,7 @@ def audit_history(history: DataFrame) -> DataFrame:
 def activity_by_agent(history: DataFrame) -> DataFrame:
     """Snapshots per agent and UTC calendar month."""
     h = distinct_history(history)
-    return h.groupBy("agent", F.date_format("generated_at", "yyyy-MM").alias("month")).agg(
+    return h.groupBy("agent", F.date_format(F.to_utc_timestamp("generated_at", F.current_timezone()), "yyyy-MM").alias("month")).agg(
         F.count_if(F.col("change") == "created").alias("n_created"),
         F.count_if(F.col("change") == "modified").alias("n_modified"),
         F.count_distinct("entity_iri").alias("n_entities"),
@@ -108,7 +108,7 @@ def new_snapshots(
     changed: DataFrame,
     prior: DataFrame,
     history: DataFrame,
-    agent: str = "EnricherSupport",
+    agent: str,
     at: dt.datetime | None = None,
 ) -> DataFrame:
     """One snapshot per changed entity: 1/'created' if new to ``prior``, else next number/'modified'.

@@ -99,9 +99,11 @@ def triple_match(
 ) -> DataFrame:
     """Triples matching a pattern; None leaves a term unbound.
 
-    A bound object also requires ``is_iri`` to agree, so an IRI never
-    matches a literal with the same text.  The filters reach the scan.
+    A bound object needs ``o_is_iri`` too, so an IRI never matches a literal
+    with the same text.  The filters reach the scan.
     """
+    if o is not None and o_is_iri is None:
+        raise ValueError("say with o_is_iri whether the object is an IRI or a literal")
     cond = F.lit(True)
     if s is not None:
         cond = cond & (F.col("subject") == s)
@@ -109,9 +111,7 @@ def triple_match(
         cond = cond & (F.col("predicate") == p)
     if o is not None:
         cond = cond & (F.col("object") == o)
-        if o_is_iri is not None:
-            cond = cond & (F.col("is_iri") == F.lit(o_is_iri))
-    elif o_is_iri is not None:
+    if o_is_iri is not None:
         cond = cond & (F.col("is_iri") == F.lit(o_is_iri))
     out = triples.where(cond).select(*TRIPLE_COLUMNS)
     return out.distinct() if distinct else out

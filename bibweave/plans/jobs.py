@@ -440,15 +440,20 @@ def provenance_snapshots(
     """One new snapshot per entity the rebuild created or changed, appended to a history table.
 
     ``history_out`` is the history table to append to; by default a fresh
-    folder under the checkpoint folder.
+    folder under the checkpoint folder.  Numbers go on from what it holds, and
+    a run with the same agent and time adds its snapshots only once.
     """
     changed = graph_diff(spark, tables_dir, base_iri).select(F.col("subject").alias("entity_iri"))
-    snaps = checkpoint(
-        provenance.new_snapshots(
-            changed, _prior(spark, tables_dir), read_table(spark, tables_dir, "prov_history"), agent, at
-        )
-    )
-    snaps.write.mode("append").parquet(history_out or scratch_path(spark, "prov-history"))
+    history, done = read_table(spark, tables_dir, "prov_history"), None
+    if history_out and tables.exists(spark, history_out):
+        appended = spark.read.parquet(history_out)
+        done = appended.where((F.col("agent") == agent) & (F.col("generated_at") == F.lit(at))).select("entity_iri")
+        # This run's own snapshots don't count, so that a repeated run gives the same rows.
+        earlier = appended.where((F.col("agent") != agent) | (F.col("generated_at") != F.lit(at)))
+        history = history.unionByName(earlier.select(*history.columns))
+    snaps = checkpoint(provenance.new_snapshots(changed, _prior(spark, tables_dir), history, agent, at))
+    new = snaps.join(checkpoint(done), "entity_iri", "left_anti").select(*snaps.columns) if done is not None else snaps
+    new.write.mode("append").parquet(history_out or scratch_path(spark, "prov-history"))
     return snaps
 
 
@@ -521,11 +526,13 @@ def resolver_lookup(spark: SparkSession, tables_dir: str, lookup=resolver.normal
 
 
 def resolver_cache_refresh(spark: SparkSession, tables_dir: str, lookup=resolver.normalizing_resolver,
-                           max_age_days: int = CACHE_MAX_AGE_DAYS, partitions: int | None = None) -> DataFrame:
+                           max_age_days: int = CACHE_MAX_AGE_DAYS, partitions: int | None = None,
+                           errors_out: str | None = None) -> DataFrame:
     """The crosswalk after looking up again every key whose answers are old or all failed."""
     cache = read_table(spark, tables_dir, "id_crosswalk")
     as_of = _as_of(cache)
     calls = resolver.call_resolver(resolver.stale_keys(cache, as_of, max_age_days), lookup, partitions)
+    resolver.as_errors(calls).write.mode("overwrite").parquet(errors_out or scratch_path(spark, "refresh-errors"))
     return resolver.merge_answers(cache, resolver.as_crosswalk(calls, RESOLVER_SERVICE, as_of))
 
 

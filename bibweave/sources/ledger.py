@@ -84,7 +84,8 @@ def late_arrivals(listing: DataFrame) -> DataFrame:
     """CSV files modified in a later calendar month than their folder names."""
     files = csv_candidates(listing).withColumn("folder_month", folder_month(F.col("source_file")))
     fm = F.to_date(F.concat(F.col("folder_month"), F.lit("-01")))
-    late = (F.year("modified_at") - F.year(fm)) * 12 + (F.month("modified_at") - F.month(fm))
+    modified = F.to_utc_timestamp("modified_at", F.current_timezone())
+    late = (F.year(modified) - F.year(fm)) * 12 + (F.month(modified) - F.month(fm))
     return (
         files.where(F.col("folder_month").isNotNull())
         .withColumn("months_late", late.cast("int"))

@@ -20,7 +20,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_RE = re.compile(r"^v(\d{6})$")
+VERSION_RE = re.compile(r"^v(\d{6,})$")
 COMMIT_MARKER = "_COMMITTED"
 
 

@@ -147,3 +147,25 @@ def test_scan_is_partition_independent(spark, folder):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert a == b
     assert F is not None
+
+
+def test_columns_bind_however_wide_the_header(spark, scratch):
+    root = os.path.join(scratch, "wide")
+    names = [f"c{i}" for i in range(70)]
+    put(root, "m/w.csv", landing.csv_text([[*names, "id", "title"], [*names, "omid:br/1", "Far right"]]))
+    assert [(r.id, r.title) for r in landing.csv_scan(spark, root).collect()] == [("omid:br/1", "Far right")]
+
+
+def test_pattern_characters_in_names_and_equal_names_in_folders(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    for name in ("a[1].csv", "a1.csv", "m1/x.csv", "m2/x.csv", "landing/x.csv", f"{scratch.strip('/')}/landing/x.csv", "{b}.csv"):
+        put(root, name, f"id,title\nomid:br/1,{name}\n")
+    got = landing.csv_scan(spark, root).collect()
+    assert len(got) == 7 and all(r.source_file == r.title and r.row_no == 1 for r in got)
+
+
+def test_blank_lines_count_for_no_file(spark, scratch):
+    root = os.path.join(scratch, "blank")
+    for name in ("a.csv", "_a.csv"):
+        put(root, name, "id,title\n\nomid:br/1,One\n\n\nomid:br/2,Two\n")
+    assert sorted((r.source_file, r.row_no) for r in landing.csv_scan(spark, root).collect()) == [("_a.csv", 1), ("_a.csv", 2), ("a.csv", 1), ("a.csv", 2)]
