@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bibweave.llm.store import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
@@ -72,7 +74,8 @@ def mix_sources(
     gives an empty one.
     """
     targets = source_targets(docs.select("source", word_count(F.col("text")).alias("size")), weights, max_repeats)
-    rates = targets.select(F.col("source").alias("__source"), F.col("rate").alias("__rate"))
+    # Stored, so that Spark knows its size: while that is small, texts needn't move to their source's rate.
+    rates = stored(targets.select(F.col("source").alias("__source"), F.col("rate").alias("__rate")), "source-rates")
     taken = times_taken(F.col("__rate"), F.col("doc_id"), seed)
     return (
         docs.join(rates, docs["source"].eqNullSafe(F.col("__source")))
