@@ -1,7 +1,7 @@
 """Toxicity classifier whose scores don't depend on which group a text mentions.
 
 Features are words and word beginnings, chosen by how well they tell toxic from
-other labelled texts.  Each labelled text that names a group is also read with the
+other labelled texts, and count up to three times each.  Each labelled text that names a group is also read with the
 group's name swapped for another's, and the fit penalises any change of score
 between the two.  So a group's name alone can't make a text look toxic.
 """
@@ -25,6 +25,7 @@ FEATURES = 512
 BEGINNINGS = (3, 4, 5)  # bytes of a word's beginning that make a feature of their own
 BUCKETS = 1 << 20
 TRAINING_TASKS = 8
+MOST_COUNTED = 3  # occurrences of a feature in one text that add to its score
 
 # Names of groups of people, in rows of terms that can stand for each other.
 IDENTITY_TERMS = (
@@ -70,22 +71,27 @@ def word_features(text: bytes) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def _counted(features: np.ndarray) -> np.ndarray:
+    """The features sorted, each as often as it occurs, up to ``MOST_COUNTED`` times."""
+    distinct, n = np.unique(features, return_counts=True)
+    return np.repeat(distinct, np.minimum(n, MOST_COUNTED))
+
+
 @dataclass
 class ToxicityModel:
     features: np.ndarray  # sorted hashes
     weights: np.ndarray
     base: float
 
-    def present(self, text: bytes) -> np.ndarray:
-        """Which features occur in the text, as positions."""
-        found = word_features(text)
+    def positions(self, found: np.ndarray) -> np.ndarray:
+        """Where the known ones among the found features stand in the model, repeats included."""
         if not len(self.features) or not len(found):
             return np.empty(0, np.int64)
         at = np.minimum(np.searchsorted(self.features, found), len(self.features) - 1)
-        return np.unique(at[self.features[at] == found])
+        return at[self.features[at] == found]
 
     def probability(self, text: bytes) -> float:
-        return 1 / (1 + np.exp(-np.clip(self.base + self.weights[self.present(text)].sum(), -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.base + self.weights[self.positions(_counted(word_features(text)))].sum(), -30, 30)))
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
@@ -151,7 +157,7 @@ def fit_toxicity(
     chosen[buckets] = True
 
     def select(text: bytes) -> bytes:
-        found = np.unique(word_features(text))
+        found = _counted(word_features(text))
         return found[chosen[(found % np.uint64(BUCKETS)).astype(np.int64)]].tobytes()
 
     def read(batches):
@@ -166,8 +172,9 @@ def fit_toxicity(
     if not len(rows):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
     hashes = [np.frombuffer(x, np.uint64) for x in rows["x"]]
-    known, at = np.unique(np.concatenate(hashes), return_inverse=True)
-    label = np.repeat(y, [len(h) for h in hashes])
+    distinct = [np.unique(h) for h in hashes]
+    known, at = np.unique(np.concatenate(distinct), return_inverse=True)
+    label = np.repeat(y, [len(h) for h in distinct])
     toxic, total = np.bincount(at, label, len(known)), np.bincount(at, minlength=len(known))
     evidence = np.where(total > 1, _evidence(toxic, total - toxic, y.sum(), len(y) - y.sum()), 0)
     best = np.argsort(-evidence, kind="stable")[:features]
@@ -176,7 +183,7 @@ def fit_toxicity(
     def matrix(found: list[np.ndarray]) -> np.ndarray:
         x = np.zeros((len(found), len(model.features)), np.float32)
         for row, h in zip(x, found, strict=True):
-            row[np.isin(model.features, h)] = 1
+            np.add.at(row, model.positions(h), 1)
         return x
 
     x = matrix(hashes)
