@@ -49,14 +49,18 @@ def build_from_files(
     spark: SparkSession, root: str, files: list[str], crosswalk: DataFrame, base_iri: str = DEFAULT_BASE_IRI,
     record_limit: int | None = None, tolerant: bool = False,
 ) -> tuple[GraphBuild, DataFrame]:
-    """Scan the files and assemble the graph build; returns it with the scan errors."""
+    """Scan the files and assemble the graph build; returns it with the scan errors.
+
+    Files that can't be read are reported and left out.  ``tolerant`` does the same
+    with rows that hold undecodable bytes.
+    """
     graph.check_base_iri(base_iri)
+    opened = landing.open_files(spark, root, files)
+    scan_errors = landing.unreadable_errors(spark, opened)
+    rows = checkpoint(landing.scan(spark, opened))
     if tolerant:
-        rows, scan_errors = landing.csv_scan_tolerant(spark, root, files)
-    else:
-        rows = landing.csv_scan(spark, root, files)
-        scan_errors = spark.createDataFrame([], landing.ERRORS_SCHEMA)
-    rows = checkpoint(rows)
+        rows, undecodable = landing.quarantine(rows)
+        scan_errors = scan_errors.unionByName(undecodable)
     build = GraphBuild(rows=rows, crosswalk=crosswalk, base_iri=base_iri, rows_unique=True)
     if record_limit:
         limited = records.record_limit(build.records, record_limit)
@@ -102,7 +106,8 @@ def incremental_run(
 ) -> RunResult:
     """Process only files the ledger lacks; record them in the ledger after the outputs exist.
 
-    With no new file nothing is written and the ledger is left alone.
+    With no new file nothing is written and the ledger is left alone.  Files that
+    can't be read stay out of the ledger, so that the next run tries them again.
     """
     if not root:
         raise ValueError("input folder is required")
@@ -114,7 +119,9 @@ def incremental_run(
         return RunResult(GraphBuild(nothing, crosswalk, base_iri, rows_unique=True), files, False)
     build, scan_errors = build_from_files(spark, root, files, crosswalk, base_iri)
     written = write_outputs(build, scan_errors, out)
-    ledger.append_ledger(spark.createDataFrame([(f,) for f in files], "source_file string"), ledger_path)
+    done = spark.createDataFrame([(f,) for f in files], "source_file string")
+    broken = scan_errors.where("reason = 'unreadable_file'").select("source_file")
+    ledger.append_ledger(done.join(broken, "source_file", "left_anti"), ledger_path)
     return RunResult(build, files, written)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import compare as C
 from bibweave.plans import pipeline
 from bibweave.sources import landing, ledger
+from bibweave.streaming import ingest
 
 CROSSWALK_SCHEMA = (
     "fetch_id bigint, from_scheme string, from_key string, to_scheme string, to_literal string, "
@@ -169,3 +170,40 @@ def test_blank_lines_count_for_no_file(spark, scratch):
     for name in ("a.csv", "_a.csv"):
         put(root, name, "id,title\n\nomid:br/1,One\n\n\nomid:br/2,Two\n")
     assert sorted((r.source_file, r.row_no) for r in landing.csv_scan(spark, root).collect()) == [("_a.csv", 1), ("_a.csv", 2), ("a.csv", 1), ("a.csv", 2)]
+
+
+def test_header_width_counts_empty_and_quoted_names(spark, scratch):
+    root = os.path.join(scratch, "heads")
+    for name, header in (("a.csv", "id,title,,"), ("_b.csv", 'id,"a,\nb",title'), ("c.csv", ",".join(["x"] * 80) + ",id,")):
+        put(root, name, header + "\nomid:br/1,One\n")
+    got = {r.source_file: (r.n_columns, r.n_data_rows, r.status) for r in landing.csv_header_check(spark, root).collect()}
+    assert got == {"a.csv": (4, 1, "ok"), "_b.csv": (3, 1, "ok"), "c.csv": (82, 1, "ok")}
+
+
+def test_run_goes_on_after_an_unreadable_file(spark, scratch):
+    root = os.path.join(scratch, "broken")
+    put(root, "good.csv", "id,title\nomid:br/1,One\n")
+    for name in ("bad.csv", "_bad.csv"):
+        put(root, name, "id,title\nomid:br/2,Two\n")
+        put(root, f".{name}.crc", b"crc\x00\x00\x00\x02\x00\x00\x00\x00\x00", "wb")  # a checksum that doesn't match
+    rows, errors = landing.csv_scan_tolerant(spark, root)
+    assert [r.id for r in rows.collect()] == ["omid:br/1"]
+    assert sorted((r.source_file, r.reason) for r in errors.collect()) == [("_bad.csv", "unreadable_file"), ("bad.csv", "unreadable_file")]
+    with pytest.raises(OSError):
+        landing.csv_scan(spark, root)
+    path, crosswalk = os.path.join(scratch, "seen"), spark.createDataFrame([], CROSSWALK_SCHEMA)
+    run = pipeline.incremental_run(spark, root, path, crosswalk, os.path.join(scratch, "after-bad"))
+    assert [r.omid for r in run.records.collect()] == ["br/1"]
+    assert [r.source_file for r in ledger.read_ledger(spark, path).collect()] == ["good.csv"]
+
+
+def test_stream_reads_hidden_names_and_wide_files_once(spark, scratch):
+    root, ckpt, out = (os.path.join(scratch, n) for n in ("flow", "flow-ckpt", "flow-records"))
+    put(root, "m/a.csv", "id,title\nomid:br/1,One\n")
+    put(root, "m/_x.csv", "title,id\nTwo,omid:br/2\n")
+    for wave in range(3):
+        if wave == 1:
+            put(root, "_n/y.csv", "x," * 70 + "id,title\n" + "," * 70 + "omid:br/3,Three\n")
+        ingest.start_record_ingest(spark, root, ckpt, out).awaitTermination()
+    got = sorted((r.source_file, r.row_no, r.omid) for r in ingest.read_records(spark, out).collect())
+    assert got == [("_n/y.csv", 1, "br/3"), ("m/_x.csv", 1, "br/2"), ("m/a.csv", 1, "br/1")]
