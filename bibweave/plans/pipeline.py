@@ -75,7 +75,7 @@ def write_outputs(build: GraphBuild, scan_errors: DataFrame, out: str) -> bool:
     out = out.rstrip("/")
     turtle.write_turtle(build.triples, f"{out}/enriched")
     written = turtle.write_turtle_nonempty(
-        triples.incomplete_subgraph(build.triples, build.incomplete), f"{out}/incomplete"
+        checkpoint(triples.incomplete_subgraph(build.triples, build.incomplete)), f"{out}/incomplete"
     )
     build.errors().unionByName(scan_errors).write.mode("overwrite").parquet(f"{out}/errors")
     report.run_summary(build).write.mode("overwrite").parquet(f"{out}/summary")

@@ -3,6 +3,7 @@
 All file contents here are made up for the tests.
 """
 
+import io
 import os
 
 import pytest
@@ -19,6 +20,22 @@ CROSSWALK_SCHEMA = (
 )
 
 
+def csv_text(rows: list[list[str | None]]) -> str:
+    """CSV text: null as an empty field, empty string as ``""``."""
+    buf = io.StringIO()
+    for r in rows:
+        cells = []
+        for v in r:
+            if v is None:
+                cells.append("")
+            elif v == "" or any(ch in v for ch in ',"\r\n'):
+                cells.append('"' + v.replace('"', '""') + '"')
+            else:
+                cells.append(v)
+        buf.write(",".join(cells) + "\n")
+    return buf.getvalue()
+
+
 def put(root, rel, content, mode="w"):
     path = os.path.join(root, rel)
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -29,19 +46,19 @@ def put(root, rel, content, mode="w"):
 @pytest.fixture
 def folder(scratch):
     root = os.path.join(scratch, "landing")
-    put(root, "dump-2024-01/a.csv", landing.csv_text([
+    put(root, "dump-2024-01/a.csv", csv_text([
         ["id", "title", "author"],
         ["omid:br/1 doi:10.1/x", "First, with comma", None],
         ["omid:br/2", 'Quoted "title"\nwith a newline', "A"],
         ["", "  padded  ", None],
     ]))
-    put(root, "dump-2024-01/sub/b.CSV", landing.csv_text([
+    put(root, "dump-2024-01/sub/b.CSV", csv_text([
         ["title", "venue", "id"],
         ["Reordered", "V", "omid:br/3 issn:1234-5678"],
     ]))
-    put(root, "dump-2024-02/no id.Csv", landing.csv_text([["title"], ["Lonely"]]))
-    put(root, "dump-2024-02/_hidden.csv", landing.csv_text([["id", "title"], ["omid:br/4", "Hidden"]]))
-    put(root, "dump-2024-02/.dot.csv", landing.csv_text([["title", "id"], ["Dot", "omid:br/5"]]))
+    put(root, "dump-2024-02/no id.Csv", csv_text([["title"], ["Lonely"]]))
+    put(root, "dump-2024-02/_hidden.csv", csv_text([["id", "title"], ["omid:br/4", "Hidden"]]))
+    put(root, "dump-2024-02/.dot.csv", csv_text([["title", "id"], ["Dot", "omid:br/5"]]))
     put(root, "dump-2024-02/bom.csv", "﻿id,title\nomid:br/6,Bom\n")
     put(root, "dump-2024-02/empty.csv", "")
     put(root, "dump-2024-02/notes.txt", "id,title\nomid:br/9,Not csv\n")
@@ -133,7 +150,7 @@ def test_incremental_run_then_no_op(spark, folder, scratch):
     assert second.files == [] and second.records.count() == 0
     assert not os.path.exists(os.path.join(scratch, "o2"))
     assert ledger.read_ledger(spark, path).count() == 7
-    put(folder, "dump-2024-03/c.csv", landing.csv_text([["id", "title"], ["omid:br/7", "Later"]]))
+    put(folder, "dump-2024-03/c.csv", csv_text([["id", "title"], ["omid:br/7", "Later"]]))
     third = pipeline.incremental_run(spark, folder, path, crosswalk, os.path.join(scratch, "o3"))
     assert third.files == ["dump-2024-03/c.csv"]
     assert [r.omid for r in third.records.collect()] == ["br/7"]
@@ -153,7 +170,7 @@ def test_scan_is_partition_independent(spark, folder):
 def test_columns_bind_however_wide_the_header(spark, scratch):
     root = os.path.join(scratch, "wide")
     names = [f"c{i}" for i in range(70)]
-    put(root, "m/w.csv", landing.csv_text([[*names, "id", "title"], [*names, "omid:br/1", "Far right"]]))
+    put(root, "m/w.csv", csv_text([[*names, "id", "title"], [*names, "omid:br/1", "Far right"]]))
     assert [(r.id, r.title) for r in landing.csv_scan(spark, root).collect()] == [("omid:br/1", "Far right")]
 
 
