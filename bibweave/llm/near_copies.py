@@ -171,15 +171,19 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     profiles = stored(_profiles(docs), "profiles")
     full = profiles.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    classes = full.groupBy("content").agg(F.min("doc_id").alias("class"))
+    classes = stored(full.groupBy("content").agg(F.min("doc_id").alias("class")), "copy-classes")
     chosen = Window.partitionBy("doc_id").orderBy("content")
     first = full.join(classes.select(F.col("class").alias("doc_id")).distinct(), "doc_id", "left_semi")
     first = first.withColumn("__n", F.row_number().over(chosen)).where("__n = 1").drop("__n")
     links = similar_pairs(docs.where(F.col("doc_id").isNotNull()), stored(first, "classes"))
     groups = connected_components(links).withColumnRenamed("node", "class")
+    # The labels are stored, so that the only join on a key that many copies share has nothing
+    # but shuffled rows on either side.  Adaptive execution can then split a large group.
+    labels = stored(
+        classes.join(groups, "class", "left").select("content", F.coalesce("component", "class").alias("component")), "class-labels"
+    )
     return (
         profiles.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))
-        .join(classes, "content", "left")
-        .join(groups, "class", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class", "doc_id")).alias("component_id"))
+        .join(labels, "content", "left")
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
     )
