@@ -51,6 +51,26 @@ class ExtendedGraph:
         return triples.graph_triples(self.titles(), self.links)
 
 
+def merge_resources(old: DataFrame, new_resources: DataFrame) -> DataFrame:
+    """Resources of an earlier graph (br_iri, prior_title) and newly built ones, one row per IRI.
+
+    A new title that isn't empty replaces the earlier one.  Resources without a
+    new record have a null omid and ``n_records`` 0.
+    """
+    new = new_resources.withColumn("in_new", F.lit(True))
+    n_records = F.col("n_records") if "n_records" in new.columns else F.lit(None)
+    return old.withColumn("in_prior", F.lit(True)).join(new, "br_iri", "full_outer").select(
+        "br_iri",
+        "omid",
+        F.coalesce("raw_title", "prior_title").alias("raw_title"),
+        F.coalesce(n_records, F.lit(0)).cast("bigint").alias("n_records"),
+        F.when(F.col("in_prior") & F.col("in_new"), F.lit("both"))
+        .when(F.col("in_new"), F.lit("new"))
+        .otherwise(F.lit("prior"))
+        .alias("source"),
+    )
+
+
 def extend_graph(
     prior: DataFrame,
     new_resources: DataFrame,
@@ -65,18 +85,8 @@ def extend_graph(
     the title is the last non-empty new title, else the earlier graph's title,
     then defaulted.
     """
-    old = provenance.prior_resources(prior).withColumn("in_prior", F.lit(True))
-    new = new_resources.select("br_iri", "omid", "raw_title", F.lit(True).alias("in_new"))
-    merged = old.join(new, "br_iri", "full_outer").select(
-        "br_iri",
-        "omid",
-        F.coalesce("raw_title", "prior_title").alias("raw_title"),
-        F.when(F.col("in_prior") & F.col("in_new"), F.lit("both"))
-        .when(F.col("in_new"), F.lit("new"))
-        .otherwise(F.lit("prior"))
-        .alias("source"),
-    )
-    res = graph.title_default(merged, keep=("br_iri", "omid", "source"))
+    old = provenance.prior_resources(prior)
+    res = graph.title_default(merge_resources(old, new_resources), keep=("br_iri", "omid", "source"))
     links = enrich.merge_links(provenance.prior_links(prior, old), new_links)
     by_title, by_id, enriched = enrich.enrich(res, links, crosswalk, base_iri, classes)
     return ExtendedGraph(res, enriched, by_title, by_id)
@@ -104,8 +114,12 @@ def resource_states(
 
 
 def rebuilt_graph(prior: DataFrame, extended: ExtendedGraph) -> DataFrame:
-    """The triples after a rebuild: the merged graph plus the earlier graph's carried triples."""
-    return triples.graph_union(extended.triples(), provenance.carried_triples(prior))
+    """The triples after a rebuild: the merged graph plus the earlier graph's carried triples.
+
+    Carried triples have predicates that the merged graph never has, so the two
+    parts are disjoint; triples that ``prior`` repeats stay repeated.
+    """
+    return extended.triples().unionByName(provenance.carried_triples(prior).select(*triples.TRIPLE_COLUMNS))
 
 
 def graph_diff(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -246,8 +260,12 @@ def identifier_sequence(links: DataFrame, base_iri: str) -> DataFrame:
 
 
 def renumber_links(links: DataFrame, sequence: DataFrame) -> DataFrame:
-    """Links with found identifiers moved to their numbered IRIs (sequence mode)."""
-    seq = sequence.select("scheme", "literal", F.col("id_iri").alias("seq_iri"))
+    """Links with found identifiers moved to their numbered IRIs (sequence mode).
+
+    An identifier that an input link holds already keeps that link's IRI.
+    """
+    held = links.where(F.col("origin") == "input").groupBy("scheme", "literal").agg(F.min("id_iri").alias("seq_iri"))
+    seq = sequence.select("scheme", "literal", F.col("id_iri").alias("seq_iri")).unionByName(held)
     return links.join(seq, ["scheme", "literal"], "left").select(
         "br_iri",
         F.when(F.col("origin") == "enriched", F.coalesce("seq_iri", "id_iri")).otherwise(F.col("id_iri")).alias(

@@ -25,6 +25,18 @@ def error_collect(parsed: DataFrame) -> DataFrame:
     )
 
 
+def missing_keys(records: DataFrame) -> DataFrame:
+    """One ``missing_omid`` error per supplied record without a key; such a record isn't built."""
+    return records.select(
+        F.lit("build").alias("stage"),
+        "source_file",
+        "row_no",
+        F.lit(None).cast("int").alias("pos"),
+        F.col("title").alias("item"),
+        F.lit("missing_omid").alias("reason"),
+    )
+
+
 def error_sample(errors: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` errors by (source_file, row_no, pos); a top-k, not a full sort."""
     return errors.orderBy("source_file", "row_no", "pos").limit(n).select(*ERROR_COLUMNS)

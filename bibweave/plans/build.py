@@ -4,7 +4,11 @@
 resources and links, enrichment against a crosswalk, flags and triples.
 Nothing runs until a caller acts on one of its tables; every property is
 built once per bundle, so one job that uses several tables shares their
-plans (and Spark reuses the identical exchanges).
+plans (and Spark reuses the identical exchanges).  A job that reads several
+tables calls ``shared`` first, which writes the common steps once.
+
+The build can extend an earlier graph: its resources and links then take part
+in enrichment, flags and outputs like those of the new records.
 """
 
 from __future__ import annotations
@@ -17,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibweave.functions import ids
-from bibweave.operators import enrich, graph, records, triples
+from bibweave.operators import enrich, extend, graph, provenance, records, report, triples
 from bibweave.operators.graph import LINK_COLUMNS
+from bibweave.session import checkpoint
 
 DEFAULT_BASE_IRI = "https://meta.example.org/"
 
@@ -30,11 +35,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class GraphBuild:
+    """The build of ``rows`` (source_file, row_no, id, title).
+
+    ``prior`` is an earlier graph's triple table to extend.  With
+    ``numbered_ids``, identifiers that only enrichment found get the IRIs
+    ``{base}id/1``, ``{base}id/2`` and so on, above the numbers in use.
+    """
+
     rows: DataFrame
     crosswalk: DataFrame | None = None
     base_iri: str = DEFAULT_BASE_IRI
     classes: Sequence[str] = field(default=ids.REQUIRED_CLASSES)
     rows_unique: bool = False
+    prior: DataFrame | None = None
+    numbered_ids: bool = False
+    keyless: DataFrame | None = field(default=None, init=False)
 
     def __post_init__(self):
         graph.check_base_iri(self.base_iri)
@@ -48,6 +63,24 @@ class GraphBuild:
             **kw,
         )
 
+    @classmethod
+    def from_records(cls, supplied: DataFrame, crosswalk: DataFrame | None = None, **kw):
+        """A build of records that the caller made: source_file, row_no, omid, others (array), title.
+
+        Records with a null or empty omid are left out and reported by ``errors``.
+        """
+        build = cls(rows=supplied, crosswalk=crosswalk, **kw)
+        has_key = F.coalesce(F.col("omid") != "", F.lit(False))
+        build.records = supplied.where(has_key).select("source_file", "row_no", "omid", "others", "title")
+        build.keyless = supplied.where(~has_key)
+        return build
+
+    def shared(self) -> GraphBuild:
+        """This build with its records and enriched links written once, for jobs that use several tables."""
+        self.records = checkpoint(self.records)
+        self.enriched_links = checkpoint(self.enriched_links)
+        return self
+
     # records ---------------------------------------------------------
     @cached_property
     def records(self) -> DataFrame:
@@ -58,9 +91,14 @@ class GraphBuild:
         return records.identifier_parse(self.records)
 
     # resources and links -----------------------------------------------
+    @cached_property
+    def prior_resources(self) -> DataFrame:
+        return provenance.prior_resources(self.prior)
+
     @cached_property
     def resources(self) -> DataFrame:
-        return graph.resource_build(self.records, self.base_iri)
+        new = graph.resource_build(self.records, self.base_iri)
+        return new if self.prior is None else extend.merge_resources(self.prior_resources, new).drop("source")
 
     @cached_property
     def titles(self) -> DataFrame:
@@ -72,7 +110,10 @@ class GraphBuild:
 
     @cached_property
     def links(self) -> DataFrame:
-        return graph.identifier_link(self.records, self.base_iri, self.parsed)
+        new = graph.identifier_link(self.records, self.base_iri, self.parsed)
+        if self.prior is None:
+            return new
+        return enrich.merge_links(provenance.prior_links(self.prior, self.prior_resources), new)
 
     @cached_property
     def flags_before(self) -> DataFrame:
@@ -105,7 +146,11 @@ class GraphBuild:
 
     @cached_property
     def enriched_links(self) -> DataFrame:
-        return self.held_after_title.unionByName(self.by_identifier)
+        links = self.held_after_title.unionByName(self.by_identifier)
+        if not self.numbered_ids:
+            return links
+        links = checkpoint(links)
+        return extend.renumber_links(links, extend.identifier_sequence(links, self.base_iri))
 
     @cached_property
     def flags_after(self) -> DataFrame:
@@ -118,7 +163,11 @@ class GraphBuild:
     # triples -------------------------------------------------------------
     @cached_property
     def triples(self) -> DataFrame:
-        return triples.graph_triples(self.titles, self.enriched_links)
+        built = triples.graph_triples(self.titles, self.enriched_links)
+        if self.prior is None:
+            return built
+        carried = provenance.carried_triples(self.prior).select(*triples.TRIPLE_COLUMNS).distinct()
+        return built.unionByName(carried)
 
     def flags(self, enriched: bool = True) -> DataFrame:
         return self.flags_after if enriched else self.flags_before
@@ -130,9 +179,8 @@ class GraphBuild:
         return graph.missing_of(self.classes)
 
     def errors(self) -> DataFrame:
-        from bibweave.operators.report import error_collect
-
-        return error_collect(self.parsed)
+        malformed = report.error_collect(self.parsed)
+        return malformed if self.keyless is None else malformed.unionByName(report.missing_keys(self.keyless))
 
     def class_of(self, scheme_col="scheme"):
         return ids.class_or_name(F.col(scheme_col), self.classes)

@@ -117,6 +117,7 @@ def incomplete_resources(
 ) -> DataFrame:
     """Incomplete resources with their final title and the classes they lack."""
     b = _build(spark, tables_dir, base_iri)
+    b.records = checkpoint(b.records)
     inc = graph.incomplete_filter(b.flags(enriched), b.classes)
     missing = b.missing()
     return (
@@ -149,14 +150,14 @@ def graph_union(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BA
     return triples.graph_union(read_table(spark, tables_dir, "prior_triples"), b.triples)
 
 
-def full_graph(spark: SparkSession, tables_dir: str, b: GraphBuild) -> DataFrame:
-    """The built graph with the stored earlier graph as extra triples, as a set."""
-    return triples.graph_union(b.triples, read_table(spark, tables_dir, "prior_triples"))
-
-
 def incomplete_subgraph(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
-    b = _build(spark, tables_dir, base_iri)
-    return triples.incomplete_subgraph(full_graph(spark, tables_dir, b), b.incomplete)
+    """Triples of and to incomplete resources, in the built graph and the stored earlier one.
+
+    Each graph is cut down to those resources before the two are made one set.
+    """
+    b = _build(spark, tables_dir, base_iri).shared()
+    keys = checkpoint(b.incomplete.select("br_iri"))
+    return triples.graph_union(*[triples.incomplete_subgraph(g, keys) for g in (b.triples, _prior(spark, tables_dir))])
 
 
 # reports -----------------------------------------------------------------
@@ -179,7 +180,7 @@ def scheme_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
-    return report.run_summary(_build(spark, tables_dir, base_iri))
+    return report.run_summary(_build(spark, tables_dir, base_iri).shared())
 
 
 # identifier and title audits ------------------------------------------------

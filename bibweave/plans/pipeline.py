@@ -12,9 +12,13 @@ outputs of a run under one output folder:
 and appends them to the ledger only after every output is written, so a
 failed run leaves the ledger as it was and the next run retries the files.
 
-The scanned rows and the enriched links are written to the checkpoint
-folder once, because each has several consumers (triples, flags, errors,
-summary); that also cuts their lineage, so a lost executor re-reads a
+Both can extend an earlier graph, given as its triple table (``read_turtle``
+reads what a run wrote; write the new run to another folder).  The outputs then
+cover old and new resources together.
+
+The scanned rows, the records and the enriched links are written to the
+checkpoint folder once, because each has several consumers (triples, flags,
+errors, summary); that also cuts their lineage, so a lost executor re-reads a
 written table instead of re-parsing CSV.
 """
 
@@ -47,7 +51,8 @@ class RunResult:
 
 def build_from_files(
     spark: SparkSession, root: str, files: list[str], crosswalk: DataFrame, base_iri: str = DEFAULT_BASE_IRI,
-    record_limit: int | None = None, tolerant: bool = False,
+    record_limit: int | None = None, tolerant: bool = False, prior: DataFrame | None = None,
+    numbered_ids: bool = False,
 ) -> tuple[GraphBuild, DataFrame]:
     """Scan the files and assemble the graph build; returns it with the scan errors.
 
@@ -61,13 +66,10 @@ def build_from_files(
     if tolerant:
         rows, undecodable = landing.quarantine(rows)
         scan_errors = scan_errors.unionByName(undecodable)
-    build = GraphBuild(rows=rows, crosswalk=crosswalk, base_iri=base_iri, rows_unique=True)
+    build = GraphBuild(rows, crosswalk, base_iri, rows_unique=True, prior=prior, numbered_ids=numbered_ids)
     if record_limit:
-        limited = records.record_limit(build.records, record_limit)
-        build = GraphBuild(rows=rows.join(limited.select(*records.ROW_KEY), records.ROW_KEY, "left_semi"),
-                           crosswalk=crosswalk, base_iri=base_iri, rows_unique=True)
-    build.enriched_links = checkpoint(build.enriched_links)
-    return build, scan_errors
+        build.records = records.record_limit(build.records, record_limit)
+    return build.shared(), scan_errors
 
 
 def write_outputs(build: GraphBuild, scan_errors: DataFrame, out: str) -> bool:
@@ -85,8 +87,9 @@ def write_outputs(build: GraphBuild, scan_errors: DataFrame, out: str) -> bool:
 def folder_to_graph(
     spark: SparkSession, root: str, crosswalk: DataFrame, out: str, base_iri: str = DEFAULT_BASE_IRI,
     file_limit: int | None = None, record_limit: int | None = None, tolerant: bool = False,
+    prior: DataFrame | None = None, numbered_ids: bool = False,
 ) -> RunResult:
-    """Discover, scan, build, enrich and save; an empty folder gives an empty graph."""
+    """Discover, scan, build, enrich and save; an empty folder adds nothing to the ``prior`` graph."""
     if not root:
         raise ValueError("input folder is required")
     graph.check_base_iri(base_iri)
@@ -95,14 +98,14 @@ def folder_to_graph(
     files = landing.list_csv(spark, root)
     if file_limit:
         files = files[:file_limit]
-    build, scan_errors = build_from_files(spark, root, files, crosswalk, base_iri, record_limit, tolerant)
+    build, scan_errors = build_from_files(spark, root, files, crosswalk, base_iri, record_limit, tolerant, prior, numbered_ids)
     written = write_outputs(build, scan_errors, out)
     return RunResult(build, files, written)
 
 
 def incremental_run(
     spark: SparkSession, root: str, ledger_path: str, crosswalk: DataFrame, out: str,
-    base_iri: str = DEFAULT_BASE_IRI,
+    base_iri: str = DEFAULT_BASE_IRI, prior: DataFrame | None = None, numbered_ids: bool = False,
 ) -> RunResult:
     """Process only files the ledger lacks; record them in the ledger after the outputs exist.
 
@@ -117,7 +120,9 @@ def incremental_run(
     if not files:
         nothing = spark.createDataFrame([], landing.ROWS_SCHEMA)
         return RunResult(GraphBuild(nothing, crosswalk, base_iri, rows_unique=True), files, False)
-    build, scan_errors = build_from_files(spark, root, files, crosswalk, base_iri)
+    build, scan_errors = build_from_files(
+        spark, root, files, crosswalk, base_iri, prior=prior, numbered_ids=numbered_ids
+    )
     written = write_outputs(build, scan_errors, out)
     done = spark.createDataFrame([(f,) for f in files], "source_file string")
     broken = scan_errors.where("reason = 'unreadable_file'").select("source_file")

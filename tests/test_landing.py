@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 import compare as C
 from bibweave.plans import pipeline
-from bibweave.sources import landing, ledger
+from bibweave.plans.build import DEFAULT_BASE_IRI
+from bibweave.sources import landing, ledger, turtle
 from bibweave.streaming import ingest
 
 CROSSWALK_SCHEMA = (
@@ -224,3 +225,37 @@ def test_stream_reads_hidden_names_and_wide_files_once(spark, scratch):
         ingest.start_record_ingest(spark, root, ckpt, out).awaitTermination()
     got = sorted((r.source_file, r.row_no, r.omid) for r in ingest.read_records(spark, out).collect())
     assert got == [("_n/y.csv", 1, "br/3"), ("m/_x.csv", 1, "br/2"), ("m/a.csv", 1, "br/1")]
+
+
+def test_second_run_extends_the_first_graph(spark, scratch):
+    """An identifier that arrives later completes the enrichment of a resource from the first run."""
+    answers = [
+        (1, "title", "first", "doi", "10.5555/one", 1, "s", None),
+        (2, "issn", "1234-5678", "openalex", "S1", 1, "s", None),
+        (3, "title", "third", "doi", "10.5555/one", 1, "s", None),
+    ]
+    crosswalk = spark.createDataFrame(answers, CROSSWALK_SCHEMA)
+    root, done = os.path.join(scratch, "in"), os.path.join(scratch, "ledger")
+    put(root, "a.csv", csv_text([["id", "title"], ["omid:br/1", "First"], ["omid:br/2", "Second"]]))
+    pipeline.incremental_run(spark, root, done, crosswalk, f"{scratch}/one", numbered_ids=True)
+    before = turtle.read_turtle(spark, f"{scratch}/one/enriched")
+    cites = spark.createDataFrame([("x:a", "x:cites", "x:b", True, None)], before.schema)
+
+    put(root, "b.csv", csv_text([["id", "title"], ["omid:br/1 issn:1234-5678", ""], ["omid:br/3", "Third"]]))
+    run = pipeline.incremental_run(
+        spark, root, done, crosswalk, f"{scratch}/two", prior=before.unionByName(cites), numbered_ids=True
+    )
+    assert run.files == ["b.csv"]
+    base = DEFAULT_BASE_IRI
+    titles = {r.br_iri: r.title for r in run.build.titles.collect()}
+    assert titles == {f"{base}br/1": "First", f"{base}br/2": "Second", f"{base}br/3": "Third"}
+    # The DOI keeps the number that the first run gave it, and its second holder shares the node.
+    assert sorted((r.br_iri, r.id_iri, r.literal) for r in run.build.enriched_links.collect()) == [
+        (f"{base}br/1", f"{base}id/1", "10.5555/one"),
+        (f"{base}br/1", f"{base}id/1234-5678", "1234-5678"),
+        (f"{base}br/1", f"{base}id/2", "S1"),
+        (f"{base}br/3", f"{base}id/1", "10.5555/one"),
+    ]
+    written = C.spark_rows(turtle.read_turtle(spark, f"{scratch}/two/enriched"))
+    assert max(written.values()) == 1 and ("x:a", "x:cites", "x:b", True, None) in written
+    assert C.spark_rows(before) - written == {}

@@ -23,7 +23,7 @@ DATA_ONLY_COLUMNS = {"author", "pub_date", "venue", "type", "publisher"}
 
 NAMES = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-    if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in EAGER | {"full_graph"}
+    if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in EAGER
     and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
 )
 

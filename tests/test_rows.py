@@ -183,3 +183,15 @@ def test_saved_output_shape_and_sequence_mode(spark):
     seq = extend.identifier_sequence(b.enriched_links, B)
     renumbered = extend.renumber_links(b.enriched_links, seq)
     assert sorted(r.id_iri for r in renumbered.collect()) == sorted(f"{B}id/{n}" for n in range(1, 5))
+
+
+def test_supplied_records_without_a_key_are_reported(spark):
+    rows = [("f", 1, "br/1", ["doi:10.1/x", "odd"], "One"), ("f", 2, None, ["doi:10.1/y"], "Two"), ("f", 3, "", [], None)]
+    supplied = spark.createDataFrame(rows, "source_file string, row_no long, omid string, others array<string>, title string")
+    b = GraphBuild.from_records(supplied, base_iri=B)
+    assert [(r.br_iri, r.literal) for r in b.links.collect()] == [(f"{B}br/1", "10.1/x")]
+    assert b.resources.count() == 1
+    assert sorted((r.row_no, r.item, r.reason) for r in b.errors().collect() if r.item) == [
+        (1, "odd", "missing_colon"), (2, "Two", "missing_omid"),
+    ]
+    assert b.errors().count() == 3
