@@ -1,9 +1,10 @@
 """Format conversations for training, in a template that can be read back exactly.
 
 A turn is written as ``<|im_start|>role``, a line feed, its text and ``<|im_end|>``
-with a line feed.  The formatted text is parsed again; turns that come back changed
-hold something that looks like the template, and are escaped until all come back
-as they were.  The loss mask covers what the assistant says, and nothing else.
+with a line feed.  Each turn is parsed again; one that doesn't come back as it was
+holds something that looks like the template, and is escaped.  So control strings
+stand only where turns begin and end.  The loss mask covers what the assistant says,
+and nothing else.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ LEARNED_ROLE = "assistant"
 _CONTROL = re.compile(r"<(?=\|im_(?:start|end)\|>)|\\(?=[0-9a-f]{1,2};)")
 _CONTROL_IN_ROLE = re.compile(_CONTROL.pattern + r"|\n")
 _ESCAPED = re.compile(r"\\([0-9a-f]{1,2});")
-_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.DOTALL)
+# Neither a role nor a text goes on over a control string.
+_BRACKET = r"<(?!\|im_(?:start|end)\|>)"
+_TURN = re.compile(rf"{re.escape(START)}((?:[^<\n]|{_BRACKET})*+)\n((?:[^<]++|{_BRACKET})*+){re.escape(END)}\n")
 
 Turn = tuple[str, str]
 
@@ -37,7 +40,7 @@ def unescape(text: str) -> str:
 
 
 def parse(formatted: str) -> list[Turn] | None:
-    """Role and text of each turn; None if anything stands outside the turns."""
+    """Role and text of each turn; None if anything stands outside the turns, or a control string inside one."""
     turns, at = [], 0
     while at < len(formatted):
         if not (m := _TURN.match(formatted, at)):

@@ -158,6 +158,7 @@ def test_conversations_read_back_as_they_were(spark):
     for g in got:
         turns = [(a or "", b or "") for c, _, a, b in rows if c == g.conv_id]
         assert [tuple(t) for t in g.turns] == turns and g.learned == "".join(t for a, t in turns if a == "assistant")
+        assert g.formatted.count(chat.START) == g.formatted.count(chat.END) == len(turns)
     assert len(got) == 60
 
 
