@@ -198,6 +198,14 @@ def test_header_width_counts_empty_and_quoted_names(spark, scratch):
     assert got == {"a.csv": (4, 1, "ok"), "_b.csv": (3, 1, "ok"), "c.csv": (82, 1, "ok")}
 
 
+@pytest.mark.parametrize("header", ['"a\nb",c,d,e,id,title', '\n"a,b",c,d,e,id,title', '"a\n""b"",\n",c"d,"e\n",f,id,title', "x" * (1 << 20) + ",c,d,e,id,title"])
+def test_columns_bind_where_the_header_goes_on_below_its_first_line(spark, scratch, header):
+    root = os.path.join(scratch, "tall")
+    put(root, "a.csv", header + "\n1,2,3,4,omid:br/1,One\n")
+    assert [(r.row_no, r.id, r.title) for r in landing.csv_scan(spark, root).collect()] == [(1, "omid:br/1", "One")]
+    assert [(r.n_columns, r.status) for r in landing.csv_header_check(spark, root).collect()] == [(6, "ok")]
+
+
 def test_run_goes_on_after_an_unreadable_file(spark, scratch):
     root = os.path.join(scratch, "broken")
     put(root, "good.csv", "id,title\nomid:br/1,One\n")
