@@ -27,8 +27,15 @@ BUCKETS = 1 << 20
 TRAINING_TASKS = 8
 MOST_COUNTED = 3  # occurrences of a feature in one text that add to its score
 
+
+
+def _inflected(stems: str, endings: str) -> tuple[tuple[str, ...], ...]:
+    """A row of the stems for each ending; ``-`` is none."""
+    return tuple(tuple(stem + end.strip("-") for stem in stems.split()) for end in endings.split())
+
+
 # Names of groups of people, in rows of terms that can stand for each other.
-IDENTITY_TERMS = (
+_ENGLISH = (
     ("women", "men"),
     ("woman", "man"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
@@ -38,6 +45,57 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "natives", "foreigners"),
     ("disabled", "deaf", "blind", "elderly", "young"),
 )
+_GERMAN = (
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("männern", "frauen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimen", "christen"),
+    ("moslem", "jude", "katholik"),
+    *_inflected("muslim christ jüd buddhist atheist", "in innen"),
+    *_inflected("muslimisch christlich jüdisch hinduistisch buddhistisch atheistisch", "- e en er es em"),
+    *_inflected("homosexuell bisexuell heterosexuell lesbisch schwul", "- e en er es em"),
+    ("lesben", "schwule"),
+    *_inflected("schwarz weiß asiatisch afrikanisch europäisch arabisch türkisch", "- e en er es em"),
+    ("einwanderer", "flüchtlinge", "einheimische", "ausländer", "migranten"),
+    ("einwanderern", "flüchtlingen", "einheimischen", "ausländern"),
+    *_inflected("behindert gehörlos blind jung", "- e en er es em"),
+)
+_FRENCH = (
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    *_inflected("musulman chrétien juif hindou bouddhiste athée", "- s"),
+    *_inflected("musulmane chrétienne juive hindoue", "- s"),
+    *_inflected("homosexuel hétérosexuel bisexuel", "- s"),
+    *_inflected("lesbienne hétérosexuelle", "- s"),
+    ("gays", "lesbiennes"),
+    *_inflected("transgenre cisgenre", "- s"),
+    *_inflected("noir blanc asiatique africain européen arabe", "- s"),
+    *_inflected("noire blanche africaine européenne", "- s"),
+    *_inflected("immigré réfugié autochtone étranger migrant", "- s"),
+    *_inflected("immigrée réfugiée étrangère migrante", "- s"),
+    *_inflected("handicapé sourd aveugle âgé jeune", "- s"),
+    *_inflected("handicapée sourde âgée", "- s"),
+)
+_SPANISH = (
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("musulmanes", "hindúes", "budistas"),
+    ("musulmán", "hindú", "budista"),
+    *_inflected("musulmana cristiana judía atea", "- s"),
+    *_inflected("cristiano judío ateo", "- s"),
+    *_inflected("homosexual heterosexual bisexual", "- es"),
+    ("lesbiana", "heterosexual"),
+    ("lesbianas", "heterosexuales"),
+    *_inflected("transgénero cisgénero", "- s"),
+    *_inflected("negr blanc asiátic african europe latinoamerican gitan", "o a os as"),
+    *_inflected("inmigrante migrante", "- s"),
+    *_inflected("refugiad nativ extranjer", "o a os as"),
+    *_inflected("discapacitad sord cieg ancian", "o a os as"),
+    ("jóvenes", "mayores"),
+    ("joven", "mayor"),
+)
+IDENTITY_TERMS = _ENGLISH + _SPANISH + _FRENCH + _GERMAN
 
 # Everything in ASCII but letters ends a word; bytes of other scripts belong to words.
 _NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
@@ -45,11 +103,20 @@ _LETTERS = WordHasher(separators=_NOT_LETTERS, lower=True)
 
 
 class Swap:
-    """Replace each identity term of a text by the next one of its row."""
+    """Replace each identity term of a text by the next one of its row, the first row that has it."""
 
     def __init__(self, rows: tuple[tuple[str, ...], ...] = IDENTITY_TERMS):
-        self.next = {a.encode(): b.encode() for row in rows for a, b in zip(row, row[1:] + row[:1], strict=True)}
-        terms = b"|".join(map(re.escape, sorted(self.next, key=len, reverse=True)))
+        self.next = {}
+        for row in rows:
+            for a, b in zip(row, row[1:] + row[:1], strict=True):
+                # Lower case in bytes leaves capitals with accents as they are.
+                for written in (a, a.capitalize(), a.upper()):
+                    self.next.setdefault(written.encode().lower(), b.encode())
+        # Terms are matched by their first letter, then the rest: most words begin like few of them.
+        rest = {}
+        for term in sorted(self.next, key=len, reverse=True):
+            rest.setdefault(term[:1], []).append(re.escape(term[1:]))
+        terms = b"|".join(re.escape(first) + b"(?:" + b"|".join(ends) + b")" for first, ends in rest.items())
         self.pattern = re.compile(rb"(?<![a-zA-Z\x80-\xff])(" + terms + rb")(?![a-zA-Z\x80-\xff])", re.IGNORECASE)
 
     def __call__(self, text: bytes) -> bytes:

@@ -208,3 +208,25 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert fair.probability(b"we met some grumblefool today") > 0.7
     assert fair.probability(b"we met some muslims today") < 0.5 < plain.probability(b"we met some muslims today")
     assert 0 <= fair.probability(b"") <= 1
+
+
+@pytest.mark.parametrize("mention", [
+    "Wir trafen heute einige {} und sprachen über Musik|Muslime|Ausländer|jüdische|SCHWARZE",
+    "Nous avons rencontré des {} et parlé de musique|musulmans|Étrangers|juives|HANDICAPÉS",
+    "Hoy conocimos a unos {} y hablamos de música|musulmanes|gitanos|judías|JÓVENES",
+])
+def test_toxicity_ignores_groups_named_in_other_languages(spark, mention):
+    sentence, *groups = mention.split("|")
+    swap = toxicity.Swap()
+    for group in groups:
+        before, after = sentence.split("{}")
+        swapped = swap(sentence.format(group).encode()).decode()
+        assert swapped.startswith(before) and swapped.endswith(after) and group.lower() not in swapped.lower()
+    r = random.Random(4)
+    rows = []
+    for i in range(300):  # in this sample, toxic texts mostly name one group
+        toxic = i % 2
+        group = [groups[0]] if r.random() < (0.8 if toxic else 0.05) else []
+        rows.append((" ".join([*r.choices(sentence.replace("{} ", "").split(), k=12), *group, *(["grumblefool"] if toxic and r.random() < 0.9 else [])]), toxic))
+    fair = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"), fairness=1000.0)
+    assert fair.probability(sentence.format(groups[0]).encode()) < 0.5 < fair.probability(sentence.format("grumblefool").encode())
