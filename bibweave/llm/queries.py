@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibweave.llm import main_text, mixing, near_copies, neighbours, packing, quality, repeats, rules, toxicity
+from bibweave.llm import licenses, main_text, mixing, near_copies, neighbours, packing, quality, repeats, rules, toxicity
 from bibweave.llm.store import labelled_sample, stored
 from bibweave.plans.build import read_table
 from bibweave.session import ship_package
@@ -90,6 +90,11 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pages").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def license_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Say which licenses every document names and how far they restrict reuse."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the 20 nearest vectors of every twentieth one among all others."""
     vectors = read_table(spark, tables_dir, "embeddings")
