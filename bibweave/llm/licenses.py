@@ -50,7 +50,7 @@ RESTRICTION = {
     "mit": 0.1, "bsd": 0.1, "isc": 0.1, "zlib": 0.1, "apache": 0.15, "cc-by": 0.2,
     "mpl": 0.4, "epl": 0.4, "lgpl": 0.45, "cc-by-sa": 0.5, "gpl": 0.6, "agpl": 0.7,
     "cc-by-nd": 0.8, "cc-by-nc": 0.9,
-}
+}
 UNKNOWN = 0.5
 EXCEPTION_FACTOR = 0.5  # an exception ("with ...") gives part of a restriction back
 
