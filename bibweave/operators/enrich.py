@@ -183,6 +183,16 @@ def enrich(
     return by_title, by_id, held.unionByName(by_id)
 
 
+def add_links(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """``earlier`` links and those of ``new`` whose (br_iri, scheme, literal) they lack; an earlier link keeps its node."""
+    both = earlier.select(*LINK_COLUMNS, F.lit(0).alias("part")).unionByName(new.select(*LINK_COLUMNS, F.lit(1).alias("part")))
+    return (
+        both.groupBy("br_iri", "scheme", "literal")
+        .agg(F.min(F.struct("part", "id_iri", "origin")).alias("first"))
+        .select("br_iri", "first.id_iri", "scheme", "literal", "first.origin")
+    )
+
+
 def merge_links(*parts: DataFrame) -> DataFrame:
     """Union of link tables, one row per (br_iri, scheme, literal); ``input`` beats ``enriched``."""
     out = parts[0].select(*LINK_COLUMNS)
@@ -193,6 +203,24 @@ def merge_links(*parts: DataFrame) -> DataFrame:
     ).select(*LINK_COLUMNS)
 
 
+def retry_incomplete(
+    titles: DataFrame,
+    links: DataFrame,
+    incomplete: DataFrame,
+    crosswalk: DataFrame,
+    base_iri: str,
+    classes: Sequence[str] = ids.REQUIRED_CLASSES,
+) -> DataFrame:
+    """Links that both rounds now find for the resources in ``incomplete``, on top of the links they hold.
+
+    Only these resources are looked up; no held link changes.
+    """
+    keys = incomplete.select("br_iri")
+    mine = links.join(keys, "br_iri", "left_semi")
+    by_title, by_id, _ = enrich(titles.join(keys, "br_iri", "left_semi"), mine, crosswalk, base_iri, classes)
+    return by_title.unionByName(by_id)
+
+
 def enrich_until_stable(
     titles: DataFrame,
     links: DataFrame,

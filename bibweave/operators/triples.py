@@ -62,6 +62,11 @@ def _node_parts(labels: bool):
     return parts
 
 
+def expand_links(links: DataFrame, labels: bool = False) -> DataFrame:
+    """The edge of each link and the triples of its identifier node, repeated for every holder."""
+    return links.select(F.inline(F.array(_iri_triple(F.col("br_iri"), HAS_IDENTIFIER, F.col("id_iri")), *_node_parts(labels))))
+
+
 def link_triples(links: DataFrame, labels: bool = False) -> DataFrame:
     """Link edges and identifier-node triples, deduplicated.
 
@@ -70,8 +75,7 @@ def link_triples(links: DataFrame, labels: bool = False) -> DataFrame:
     single shuffle, and its map-side half folds repeats of a hot identifier
     before they leave the task.
     """
-    parts = [_iri_triple(F.col("br_iri"), HAS_IDENTIFIER, F.col("id_iri")), *_node_parts(labels)]
-    return links.select(F.inline(F.array(*parts))).distinct()
+    return expand_links(links, labels).distinct()
 
 
 def edge_triples(links: DataFrame) -> DataFrame:
@@ -89,6 +93,17 @@ def graph_triples(titles: DataFrame, links: DataFrame, labels: bool = False) ->
     return resource_triples(titles).unionByName(link_triples(links, labels))
 
 
+def updated_graph(earlier: DataFrame, titles: DataFrame, links: DataFrame) -> DataFrame:
+    """An earlier graph brought up to date: all its triples, but for the titles of resources, and those of ``titles`` and ``links``.
+
+    Citations, labels and identifiers that nothing uses stay.  All parts are made one set
+    in a single step.
+    """
+    is_title = F.col("predicate") == DCT_TITLE
+    others = earlier.where(is_title).join(titles.select(F.col("br_iri").alias("subject")), "subject", "left_anti")
+    return graph_union(earlier.where(~is_title), others, resource_triples(titles), expand_links(links))
+
+
 def triple_match(
     triples: DataFrame,
     s: str | None = None,

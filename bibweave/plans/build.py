@@ -113,7 +113,7 @@ class GraphBuild:
         new = graph.identifier_link(self.records, self.base_iri, self.parsed)
         if self.prior is None:
             return new
-        return enrich.merge_links(provenance.prior_links(self.prior, self.prior_resources), new)
+        return enrich.add_links(provenance.prior_links(self.prior, self.prior_resources), new)
 
     @cached_property
     def flags_before(self) -> DataFrame:
@@ -163,11 +163,9 @@ class GraphBuild:
     # triples -------------------------------------------------------------
     @cached_property
     def triples(self) -> DataFrame:
-        built = triples.graph_triples(self.titles, self.enriched_links)
         if self.prior is None:
-            return built
-        carried = provenance.carried_triples(self.prior).select(*triples.TRIPLE_COLUMNS).distinct()
-        return built.unionByName(carried)
+            return triples.graph_triples(self.titles, self.enriched_links)
+        return triples.updated_graph(self.prior, self.titles, self.enriched_links)
 
     def flags(self, enriched: bool = True) -> DataFrame:
         return self.flags_after if enriched else self.flags_before

@@ -16,7 +16,7 @@ import datetime as dt
 
 from bibweave.functions import ids
 from bibweave.operators import (
-    audit, crosswalk, enrich, extend, graph, provenance, records, report, resolver, similarity, triples,
+    audit, bracketed, crosswalk, enrich, extend, graph, merge, provenance, records, report, resolver, shape, similarity, triples,
 )
 from bibweave.plans import incremental
 from bibweave.plans.build import DEFAULT_BASE_IRI, GraphBuild, read_table
@@ -33,6 +33,10 @@ SNAPSHOT_AGENT = "EnricherSupport"
 SNAPSHOT_AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
+# Answers fetched before this time are those that an earlier enrichment had.
+EARLIER_ANSWERS = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
+
 def _build(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> GraphBuild:
     return GraphBuild.from_tables(spark, tables_dir, base_iri)
 
@@ -127,6 +131,46 @@ def incomplete_resources(
     )
 
 
+def incomplete_retry(
+    spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI, before: dt.datetime = EARLIER_ANSWERS
+) -> DataFrame:
+    """Resources that answers from ``before`` a time left incomplete, looked up again with all answers."""
+    now = _build(spark, tables_dir, base_iri)
+    now.records = checkpoint(now.records)
+    then = GraphBuild(now.rows, now.crosswalk.where(F.col("fetched_at") < F.lit(before)), base_iri)
+    then.records = now.records
+    held = checkpoint(then.enriched_links)
+    left = checkpoint(graph.incomplete_filter(graph.scheme_flags(then.resources, held, now.classes), now.classes))
+    found = checkpoint(enrich.retry_incomplete(now.titles, held, left, now.crosswalk, base_iri, now.classes))
+    gained = found.groupBy("br_iri").agg(
+        F.collect_set(ids.scheme_class(F.col("scheme"), now.classes)).alias("gained"), F.count(F.lit(1)).alias("n_new")
+    )
+    missing = now.missing()
+    return left.select("br_iri", missing.alias("missing_before")).join(gained, "br_iri", "left").select(
+        "br_iri",
+        "missing_before",
+        F.array_except("missing_before", F.coalesce("gained", F.array().cast("array<string>"))).alias("missing_after"),
+        F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"),
+    ).withColumn("complete", F.size("missing_after") == 0)
+
+
+def venue_issn_links(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """ISSNs that records name in their venue, for resources that carry none."""
+    return bracketed.venue_issn_links(_rows(spark, tables_dir), _build(spark, tables_dir, base_iri).links, base_iri)
+
+
+def author_links(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """The authors of every resource in order, with their ORCID."""
+    return bracketed.author_links(_rows(spark, tables_dir), base_iri)
+
+
+def lookup_accuracy(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """How often each lookup service answers with an identifier that the records know already."""
+    b = _build(spark, tables_dir, base_iri)
+    b.records = checkpoint(b.records)
+    return crosswalk.lookup_accuracy(b.titles, b.links, b.crosswalk, b.classes)
+
+
 # triples -------------------------------------------------------------------
 
 def graph_triples(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
@@ -323,6 +367,18 @@ def snapshot_activity_by_agent(spark: SparkSession, tables_dir: str) -> DataFram
     return provenance.activity_by_agent(read_table(spark, tables_dir, "prov_history"))
 
 
+def graph_shape_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes of the earlier graph that a run shouldn't extend as they are, with what is wrong."""
+    return shape.shape_problems(_prior(spark, tables_dir))
+
+
+def duplicate_merge(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """The graph after resources that are the same publication became one, citations included."""
+    b = _build(spark, tables_dir, base_iri)
+    b.records = checkpoint(b.records)
+    return merge.merged_graph(b.titles, b.links, _prior(spark, tables_dir))
+
+
 # landing folder and ledger ------------------------------------------------
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:

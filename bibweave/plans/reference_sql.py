@@ -10,6 +10,8 @@ other.  The base IRI is the tables' own namespace.
 
 from __future__ import annotations
 
+import re
+
 from bibweave.functions.text import IRI_UNSAFE_CHARS
 from bibweave.plans.build import DEFAULT_BASE_IRI
 from bibweave.vocab import (
@@ -562,3 +564,102 @@ sub AS (SELECT DISTINCT g.* FROM g
         WHERE g.subject IN (SELECT br_iri FROM incomplete)
            OR (g.is_iri AND g.object IN (SELECT br_iri FROM incomplete)))
 SELECT count(*) > 0 AS written, count(*) AS n_triples, count(DISTINCT subject) AS n_subjects FROM sub"""
+
+# The shape of a stored graph.
+GRAPH_SHAPE_CHECK_SQL = f"""
+WITH g AS (SELECT DISTINCT subject AS s, predicate AS p, object AS o, is_iri AS i FROM prior_triples),
+res AS (SELECT s FROM g WHERE i AND p = '{RDF_TYPE}' AND o = '{EXPRESSION_CLASS}'),
+idn AS (SELECT s FROM g WHERE i AND p = '{RDF_TYPE}' AND o = '{IDENTIFIER_CLASS}'),
+named AS (SELECT s, count(DISTINCT o) AS n FROM g
+          WHERE NOT i AND p = '{DCT_TITLE}' AND NOT regexp_full_match(o, '{WS}*') GROUP BY s)
+SELECT s AS node_iri, 'no_title' AS problem FROM res WHERE s NOT IN (SELECT s FROM named)
+UNION ALL SELECT s, 'several_titles' FROM res WHERE s IN (SELECT s FROM named WHERE n > 1)
+UNION ALL SELECT s, 'no_scheme' FROM idn WHERE s NOT IN (SELECT s FROM g WHERE i AND p = '{USES_SCHEME}')
+UNION ALL SELECT s, 'no_literal' FROM idn WHERE s NOT IN (SELECT s FROM g WHERE NOT i AND p = '{HAS_LITERAL}')
+UNION ALL SELECT DISTINCT s, 'no_type' FROM g WHERE i AND p = '{HAS_IDENTIFIER}' AND s NOT IN (SELECT s FROM res)
+UNION ALL SELECT DISTINCT o, 'missing_identifier' FROM g
+          WHERE i AND p = '{HAS_IDENTIFIER}' AND o NOT IN (SELECT s FROM idn)"""
+
+# Resources that share a publication's identifier become one.
+DUPLICATE_MERGE_SQL = BUILD.replace("WITH ", "WITH RECURSIVE ", 1) + f""",
+k AS (SELECT DISTINCT br_iri, {_cls('scheme')} AS cls, lower(literal) AS v FROM links
+      WHERE literal <> '' AND {_cls('scheme')} IN ('doi', 'wikidata', 'openalex')),
+reach AS (SELECT br_iri AS a, br_iri AS b FROM titles
+          UNION SELECT r.a, y.br_iri FROM reach r JOIN k x ON x.br_iri = r.b JOIN k y ON y.cls = x.cls AND y.v = x.v),
+kept AS (SELECT a AS br_iri, min(b) AS kept_iri FROM reach GROUP BY a),
+mtitles AS (SELECT kept_iri AS br_iri,
+                   coalesce(arg_min(title, br_iri) FILTER (WHERE NOT title_defaulted), 'Untitled') AS title
+            FROM titles JOIN kept USING (br_iri) GROUP BY kept_iri),
+enriched AS (SELECT k.kept_iri AS br_iri, l.id_iri, l.scheme, l.literal FROM links l JOIN kept k USING (br_iri)),
+{_triples_cte().replace('FROM titles', 'FROM mtitles')}
+SELECT * FROM triples
+UNION SELECT coalesce(s.kept_iri, p.subject), p.predicate, coalesce(o.kept_iri, p.object), p.is_iri, p.datatype
+FROM prior_triples p LEFT JOIN kept s ON s.br_iri = p.subject LEFT JOIN kept o ON o.br_iri = p.object
+WHERE p.predicate = '{CITES}' AND p.is_iri"""
+
+# Enrichment with the answers of an earlier time, then again for what that left incomplete.
+_EARLIER = ENRICH_CTES.replace("FROM id_crosswalk", "FROM id_crosswalk_then")
+_RETRY = ENRICH_CTES
+for _name in ("cw", "held0", "t_cand", "t_ok", "by_title", "held1c", "held1", "i_cand", "i_ok", "by_id"):
+    _RETRY = re.sub(rf"\b{_name}\b", f"re_{_name}", _RETRY)
+_RETRY = _RETRY[: _RETRY.index("enriched AS")].rstrip().rstrip(",")
+_RETRY = _RETRY.replace("FROM links", "FROM re_links").replace("FROM titles", "FROM re_titles")
+INCOMPLETE_RETRY_SQL = BUILD + f""",
+id_crosswalk_then AS (SELECT * FROM id_crosswalk WHERE fetched_at < TIMESTAMP '2025-07-01 00:00:00'),
+{_EARLIER},
+re_links AS (SELECT * FROM enriched WHERE br_iri IN (SELECT br_iri FROM incomplete)),
+re_titles AS (SELECT * FROM titles WHERE br_iri IN (SELECT br_iri FROM incomplete)),
+{_RETRY},
+gained AS (SELECT br_iri, {_cls('scheme')} AS cls FROM (SELECT * FROM re_by_title UNION ALL SELECT * FROM re_by_id)),
+per AS (SELECT i.br_iri, {MISSING} AS missing_before, coalesce(g.classes, []) AS classes, coalesce(g.n, 0) AS n_new
+        FROM incomplete i LEFT JOIN (SELECT br_iri, list(cls) AS classes, count(*) AS n FROM gained GROUP BY br_iri) g
+          USING (br_iri))
+SELECT br_iri, missing_before, list_filter(missing_before, lambda x: NOT coalesce(list_contains(classes, x), false)) AS missing_after,
+       n_new, len(missing_after) = 0 AS complete
+FROM per"""
+
+# What free-text columns name in brackets: the text before the last "[" and what stands in it.
+_CLOSING = rf"(?s)^(.*)\[([^\[]*)\]{WS}*$"
+
+
+def _bracketed(expr: str, scheme: str) -> str:
+    tokens = f"regexp_split_to_array(regexp_extract({expr}, '{_CLOSING}', 2), '{WS}+')"
+    return (
+        f"list_transform(list_filter({tokens}, lambda x: starts_with(lower(x), '{scheme}:') AND len(x) > {len(scheme) + 1}), "
+        f"lambda x: substr(x, {len(scheme) + 2}))"
+    )
+
+
+VENUE_ISSN_LINKS_SQL = BUILD + f""",
+named AS (SELECT DISTINCT r.omid, unnest({_bracketed('m.venue', 'issn')}) AS literal
+          FROM records r JOIN meta_rows m USING (source_file, row_no))
+SELECT '{B}' || {_esc('omid')} AS br_iri, '{B}id/' || {_esc('literal')} AS id_iri, 'issn' AS scheme, literal,
+       'enriched' AS origin
+FROM named WHERE '{B}' || {_esc('omid')} NOT IN (SELECT br_iri FROM links WHERE {_cls('scheme')} = 'issn')"""
+
+AUTHOR_LINKS_SQL = BUILD + f""",
+last AS (SELECT r.omid, arg_max(m.author, {{'f': r.source_file, 'r': r.row_no}}) AS author
+         FROM records r JOIN meta_rows m USING (source_file, row_no)
+         WHERE NOT regexp_full_match(m.author, '{WS}*') GROUP BY r.omid),
+parts AS (SELECT omid, list_filter(string_split(author, ';'), lambda x: NOT regexp_full_match(x, '{WS}*')) AS e FROM last),
+entry AS (SELECT omid, unnest(e) AS e, unnest(range(1, len(e) + 1)) AS pos FROM parts)
+SELECT '{B}' || {_esc('omid')} AS br_iri, pos::INT AS pos,
+       nullif(regexp_replace(CASE WHEN regexp_matches(e, '{_CLOSING}') THEN regexp_extract(e, '{_CLOSING}', 1) ELSE e END,
+                             '^{WS}+|{WS}+$', '', 'g'), '') AS name,
+       {_bracketed('e', 'orcid')}[1] AS orcid
+FROM entry"""
+
+# Lookup answers against the identifiers that the records carry.
+LOOKUP_ACCURACY_SQL = BUILD + f""",
+a AS (SELECT DISTINCT service, from_scheme, from_key, to_scheme, lower(to_literal) AS v, coalesce({_cls('to_scheme')}, to_scheme) AS cls
+      FROM id_crosswalk WHERE from_key IS NOT NULL AND to_literal IS NOT NULL AND to_literal <> ''),
+asked AS (SELECT br_iri, 'title' AS s, {_title_key('title')} AS k FROM titles WHERE NOT title_defaulted
+          UNION SELECT br_iri, scheme, literal FROM links WHERE scheme <> 'title'),
+held AS (SELECT DISTINCT br_iri, coalesce({_cls('scheme')}, scheme) AS cls, lower(literal) AS v FROM links),
+per AS (SELECT a.service, a.from_scheme, a.to_scheme, q.br_iri, bool_or(h.v = a.v) AS good
+        FROM a JOIN asked q ON q.s = a.from_scheme AND q.k = a.from_key JOIN held h ON h.br_iri = q.br_iri AND h.cls = a.cls
+        GROUP BY ALL)
+SELECT g.service, g.from_scheme, g.to_scheme, count(p.br_iri) AS n_checked, count(*) FILTER (WHERE p.good) AS n_right,
+       CASE WHEN n_checked > 0 THEN n_right / n_checked END AS share_right
+FROM (SELECT DISTINCT service, from_scheme, to_scheme FROM a) g LEFT JOIN per p USING (service, from_scheme, to_scheme)
+GROUP BY ALL"""
