@@ -1,13 +1,11 @@
-"""Stored tables: Parquet exports, and versioned stores for incremental merges.
+"""Stored tables: Parquet exports, and stores whose batches rewrite only what they touch.
 
-A versioned store is a folder of versions ``v000001``, ``v000002``, ...; each
-version holds one or more Parquet tables that belong together (a merged
-table and the list of input files it has absorbed, for example).  A merge
-reads the newest committed version and writes the next one, so a table is
-never overwritten while it is read.  A version counts only once its
-``_COMMITTED`` marker exists, which is created after all of its tables are
-written: a job that dies mid-write leaves an uncommitted folder that readers
-skip and the next writer replaces.
+A store is a folder of versions ``v000001``, ``v000002``, ...  Its tables are split into
+parts by a hash of their key.  A version holds the parts that its batch changed and a
+manifest, which says for every part which version wrote it last.  So a batch of few keys
+writes few parts, and a table is never overwritten while it is read.  A version counts only
+once its ``_COMMITTED`` marker exists, which is created after everything else: a job that
+dies on the way leaves an uncommitted folder that readers skip and the next writer replaces.
 
 Listing a folder goes through the Hadoop file system on the driver, as
 Spark's own file index does; only names pass through it, never rows.
@@ -16,12 +14,16 @@ Spark's own file index does; only names pass through it, never rows.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_RE = re.compile(r"^v(\d{6,})$")
 COMMIT_MARKER = "_COMMITTED"
+MANIFEST = "manifest"
+PART = "part_no"
+PARTS = 64
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -58,25 +60,59 @@ def latest_version(spark: SparkSession, store: str) -> int:
     return best
 
 
-def read_table_version(
-    spark: SparkSession, store: str, name: str, schema: str, version: int | None = None
-) -> DataFrame:
-    """Table ``name`` of a committed version (the newest by default); empty when there is none."""
-    v = latest_version(spark, store) if version is None else version
-    if not v:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{store}/v{v:06d}/{name}")
+class Store:
+    """The newest version of a store, and the way to write the next one.
 
+    ``tables`` gives the key column and the schema of each table.  ``parts`` counts only
+    for a new store.  Choose it so that one part suits one task.
+    """
 
-def commit_version(store: str, tables: dict[str, DataFrame]) -> int:
-    """Write ``tables`` as the next version of ``store``, then mark it committed."""
-    spark = next(iter(tables.values())).sparkSession
-    v = latest_version(spark, store) + 1
-    folder = f"{store}/v{v:06d}"
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    _touch(spark, f"{folder}/{COMMIT_MARKER}")
-    return v
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, tuple[str, str]], parts: int = PARTS):
+        self.spark, self.folder, self.tables = spark, folder.rstrip("/"), tables
+        self.version = latest_version(spark, folder)
+        self.parts, self.written = parts, {}
+        if self.version:
+            for r in spark.read.parquet(f"{self._path(self.version)}/{MANIFEST}").collect():  # one row a part
+                self.parts = r.parts
+                self.written[r.table, r.part] = r.version
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/v{version:06d}"
+
+    def part(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.parts)).cast("int")
+
+    def parts_of(self, keys: DataFrame) -> list[int]:
+        """The parts that the first column of ``keys`` falls into."""
+        return sorted(r[0] for r in keys.select(self.part(keys.columns[0])).distinct().collect())
+
+    def read(self, table: str, parts: Sequence[int] | None = None) -> DataFrame:
+        """A whole table, or only some parts of it; empty if nothing was written."""
+        paths = [
+            f"{self._path(v)}/{t}/{PART}={p}" for (t, p), v in sorted(self.written.items()) if t == table and (parts is None or p in parts)
+        ]
+        schema = self.tables[table][1]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def commit(self, changed: dict[str, tuple[DataFrame, Sequence[int]]]) -> int:
+        """Write the next version: for each changed table all rows of the parts given with it."""
+        version = self.version + 1
+        written = dict(self.written)
+        for table, (rows, parts) in changed.items():
+            target = f"{self._path(version)}/{table}"
+            rows = rows.withColumn(PART, self.part(self.tables[table][0])).hint("rebalance", PART)
+            rows.write.mode("overwrite").partitionBy(PART).parquet(target)
+            there = set(child_names(self.spark, target))
+            for p in parts:
+                written.pop((table, p), None)
+                if f"{PART}={p}" in there:
+                    written[table, p] = version
+        rows = [(t, p, v, self.parts) for (t, p), v in written.items()]
+        manifest = self.spark.createDataFrame(rows, "table string, part int, version int, parts int")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self._path(version)}/{MANIFEST}")
+        _touch(self.spark, f"{self._path(version)}/{COMMIT_MARKER}")
+        self.version, self.written = version, written
+        return version
 
 
 def export_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:

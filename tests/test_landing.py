@@ -7,6 +7,7 @@ import io
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import compare as C
@@ -235,6 +236,27 @@ def test_stream_reads_hidden_names_and_wide_files_once(spark, scratch):
     assert got == [("_n/y.csv", 1, "br/3"), ("m/_x.csv", 1, "br/2"), ("m/a.csv", 1, "br/1")]
 
 
+def test_a_stream_goes_on_after_a_vanished_file(spark, scratch):
+    """A file that goes after the stream has noticed it gives an error row; all others are read once."""
+    root, ckpt, out = (os.path.join(scratch, n) for n in ("flow", "flow-ckpt", "flow-records"))
+    put(root, "a.csv", "id,title\nomid:br/1,One\n")
+    put(root, "gone.csv", "id,title\nomid:br/2,Two\n")
+
+    def stop(*_):
+        raise RuntimeError("stopped before reading")
+
+    ingest.mark_hidden(spark, root, ingest._markers(ckpt))
+    with pytest.raises(StreamingQueryException):
+        ingest._start(ingest.landing_stream(spark, root, ingest._markers(ckpt)), stop, ckpt, True, None).awaitTermination()
+    os.remove(os.path.join(root, "gone.csv"))
+    for wave in range(3):
+        if wave == 1:
+            put(root, "b.csv", "id,title\nomid:br/3,Three\n")
+        ingest.start_record_ingest(spark, root, ckpt, out).awaitTermination()
+        assert [(r.source_file, r.reason) for r in ingest.read_errors(spark, f"{out}-errors").collect()] == [("gone.csv", "unreadable_file")]
+    assert sorted(r.omid for r in ingest.read_records(spark, out).collect()) == ["br/1", "br/3"]
+
+
 def test_second_run_extends_the_first_graph(spark, scratch):
     """An identifier that arrives later completes the enrichment of a resource from the first run."""
     answers = [
