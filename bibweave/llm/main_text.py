@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Callable
 from functools import cache
 
@@ -26,16 +27,17 @@ from pyspark.sql import functions as F
 
 from bibweave.llm.trees import BoostedTrees, fit_trees
 
-TRAINING_PAGES = 500
+TRAINING_PAGES = 800
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(?P<raw>script|style|template|svg|iframe|noscript|textarea|title|select|object|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(?P<raw>script|style|template|svg|iframe|textarea|title|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)>",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+                    "math semantics mrow mi mn mo mtext mfrac msqrt mroot msub msup msubsup munder mover munderover mtable mtr mtd".split())
 # An opening tag also closes an open element of these kinds, up to the next limiting one.
 _CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 _LIMIT = {"li": "ul ol", "dt": "dl", "dd": "dl", "tr": "table", "td": "table", "th": "table", "option": "select"}
@@ -54,22 +56,23 @@ _PARTS = {
     "article": "article articlebody content main post entry story body text hentry maincontent",
 }
 _PART_OF = {word: i for i, words in enumerate(_PARTS.values()) for word in words.split()}
-_TAGS = {t: i for i, names in enumerate(("article main", "nav menu", "header", "footer", "aside", "form button fieldset", "p", "h1 h2 h3 h4 h5 h6", "ul ol dl li", "table tr td th tbody", "blockquote pre figure", "div section", "html body")) for t in names.split()}
+_TAGS = {t: i for i, names in enumerate(("article main", "nav menu", "header", "footer", "aside", "form button fieldset", "p", "h1 h2 h3 h4 h5 h6", "ul ol dl li", "table tr td th tbody thead tfoot caption", "blockquote pre figure figcaption dl dt dd", "div section", "html body")) for t in names.split()}
 _N_TAGS = max(_TAGS.values()) + 2
 
 
 class Page:
     """The elements of a page in order, each after its parent, and its pieces of text.
 
-    Elements that only mark up words in a line belong to the text around them, unless
-    their attributes name a part of the page.
+    Elements that only mark up words in a line belong to the text around them.  The markup
+    is read in one forward pass.  A tag that never ends takes the rest of the page with it.
     """
 
     def __init__(self, source: str):
         self.parent, self.tag, self.parts = [-1], ["html"], [0]
         self.pieces: list[tuple[int, int, bool, str]] = []  # element, block, whether in a link, text
         self.block, self.link, stack, at = 0, False, [0], 0
-        for m in _MARKUP.finditer(source):
+        self.open: Counter[str] = Counter()
+        for m in _MARKUP.finditer(source, 0, source.rfind(">") + 1):
             self._text(stack, source[at : m.start()])
             at, tag = m.end(), (m["tag"] or "").lower()
             if m["raw"]:
@@ -90,17 +93,13 @@ class Page:
                         self._close(stack, {"p"}, frozenset(("div", "td", "th", "li", "section", "article", "blockquote", "button")))
                     if tag in _CLOSES:
                         self._close(stack, set(_CLOSES[tag].split()), frozenset(_LIMIT[tag].split()), every=True)
-                    if self.is_element(tag, m["attrs"]):
+                    if tag not in _INLINE:
                         self.parent.append(stack[-1])
                         self.tag.append(tag)
                         self.parts.append(self._words(m["attrs"]))
+                        self.open[tag] += 1
                         stack.append(len(self.tag) - 1)
-        rest = source[at:]
-        self._text(stack, rest[: rest.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*$", rest) else rest)
-
-    @classmethod
-    def is_element(cls, tag: str, attrs: str) -> bool:
-        return tag not in _INLINE or cls._words(attrs) > 0
+        self._text(stack, re.split("<[a-zA-Z/!]", source[at:], maxsplit=1)[0])
 
     @staticmethod
     def _words(attrs: str) -> int:
@@ -112,9 +111,12 @@ class Page:
         return found
 
     def _close(self, stack: list[int], tags: set[str], limit: frozenset[str], every: bool = False) -> None:
+        if not any(self.open[t] for t in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             name = self.tag[stack[depth]]
             if name in tags:
+                self.open.subtract(self.tag[i] for i in stack[depth:])
                 del stack[depth:]
                 if not every:
                     return
@@ -223,7 +225,7 @@ def training_page(seed: int) -> tuple[str, list[int]]:
 
     def element(tag: str, label: int, body: Callable[[], object] | str, part: str = "") -> None:
         name = f' {r.choice(("class", "id"))}="{r.choice(_PARTS[part].split())}{r.choice(("", "-1", " x"))}"' if part and telling else r.choice(("", "", ' class="c1"'))
-        if Page.is_element(tag, name):
+        if tag not in _INLINE:
             labels.append(label)
         out.append(f"<{tag}{name}>")
         out.append(body) if isinstance(body, str) else body()
@@ -256,14 +258,34 @@ def training_page(seed: int) -> tuple[str, list[int]]:
         if r.random() < 0.8:
             element(r.choice(("h1", "h1", "h2")), 1, words(r.randint(2, 12)))
 
+        def item(tag: str) -> None:
+            link = r.random()
+            n = words(r.randint(1, 20))
+            element(tag, 1, (lambda: element("a", 1, n)) if link < 0.35 else (lambda: (element("a", 1, n), out.append(words(6)))) if link < 0.5 else n)
+
+        def table() -> None:
+            columns = r.randint(2, 4)
+            rows = lambda: several(2, 6, lambda: element("tr", 1, lambda: several(columns, columns, lambda: element(r.choice(("td", "td", "th")), 1, words(r.randint(1, 4))))))
+            r.random() < 0.3 and element("caption", 1, words(5))
+            element("tbody", 1, rows) if r.random() < 0.4 else rows()
+
         def block() -> None:
             kind = r.random()
-            if kind < 0.8:
-                element("p", 1, lambda: (out.append(words(r.choice((2, 8, 30, 60, 120)))), r.random() < 0.3 and element(r.choice(("b", "a", "em")), 1, words(3)), out.append(words(5))))
+            if kind < 0.66:
+                inline = r.choice(("b", "a", "em", "span", "code"))
+                element("p", 1, lambda: (out.append(words(r.choice((2, 8, 30, 60, 120)))), r.random() < 0.3 and element(inline, 1, words(3)), out.append(words(5))))
+            elif kind < 0.74:
+                element(r.choice(("ul", "ol")), 1, lambda: several(1, 6, lambda: item("li")))
+            elif kind < 0.78:
+                element("table", 1, table)
+            elif kind < 0.82:
+                element("figure", 1, lambda: (out.append("<img src=x>"), element("figcaption", 1, words(r.randint(2, 15)))))
+            elif kind < 0.84:
+                element("dl", 1, lambda: several(1, 4, lambda: (element("dt", 1, words(2)), item("dd"))))
             elif kind < 0.86:
-                element("ul", 1, lambda: several(2, 5, lambda: element("li", 1, words(r.randint(3, 20)))))
+                element("pre", 1, lambda: element("code", 1, words(r.randint(2, 40))))
             elif kind < 0.9:
-                element("h2", 1, words(4))
+                element(r.choice(("h2", "h3")), 1, words(4))
             elif kind < 0.93:
                 element("blockquote", 1, words(20))
             elif telling:
@@ -278,6 +300,9 @@ def training_page(seed: int) -> tuple[str, list[int]]:
         element(tag, 1, article, "article" if tag in ("div", "section") or r.random() < 0.3 else "")
         several(0, 2, lambda: boilerplate("side", "comment", "advert", "form"))
 
+    if r.random() < 0.12:  # nothing but the article
+        several(1, r.choice((1, 1, 3)), lambda: element("p", 1, words(r.choice((2, 10, 60)))))
+        return "".join(out), [0, *labels]
     several(0, 3, lambda: boilerplate("header", "menu", "notice", "advert", "form"))
     if r.random() < 0.5:
         element("div", 0, middle)
