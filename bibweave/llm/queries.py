@@ -57,7 +57,8 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
     pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_path())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

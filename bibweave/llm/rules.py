@@ -20,7 +20,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MIN_GROUP = 200  # smaller groups are judged by their language's merged sketch
+GROUP_WEIGHT = 200  # documents at which a group counts as much as its whole language
 
 # Rate, and how far beyond the quartiles it may lie even where they coincide.
 RATES = {"word_length": 2.0, "symbols_per_word": 0.2, "repeated_lines_per_word": 0.02}
@@ -77,8 +77,9 @@ def _rates() -> dict[str, Column]:
 def usual_ranges(counts: DataFrame) -> DataFrame:
     """For each lang and source, the lowest and highest usual value of each rate.
 
-    The sketches of a language's sources are merged for its small groups, so the
-    documents are summarised only once.
+    A range lies between that of the group and that of its whole language, the nearer to
+    the group's own the more documents it has.  A language's sketch is merged from those
+    of its sources, so the documents are summarised only once.
     """
     groups = counts.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(rate).alias(name) for name, rate in _rates().items()]
@@ -86,11 +87,16 @@ def usual_ranges(counts: DataFrame) -> DataFrame:
     languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in RATES])
     languages = languages.withColumnRenamed("lang", "__lang")
     both = groups.join(languages, F.col("lang").eqNullSafe(F.col("__lang")))
-    ranges = []
+    ranges, own = [], F.col("n") / (F.col("n") + GROUP_WEIGHT)
+
+    def quartile(name: str, q: float) -> Column:
+        group, language = (
+            F.kll_sketch_get_quantile_double(F.when(F.kll_sketch_get_n_double(s) > 0, F.col(s)), F.lit(q)) for s in (name, f"all_{name}")
+        )
+        return F.coalesce(own * group + (1 - own) * language, language)
+
     for name, slack in RATES.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
-        low, high = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.75))
+        low, high = quartile(name, 0.25), quartile(name, 0.75)
         ranges += [(low - SPREAD * (high - low) - slack).alias(f"{name}_from"), (high + SPREAD * (high - low) + slack).alias(f"{name}_to")]
     return both.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), *ranges)
 

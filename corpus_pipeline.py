@@ -1,7 +1,10 @@
 """Turn a table of documents into packed training sequences, in five stages.
 
 Each stage takes what the one before it kept.  ``run`` writes every stage's result as
-Parquet to the shared checkpoint folder and reads it back for the next one.
+Parquet to the shared checkpoint folder and reads it back for the next one.  An empty
+table passes through all stages.  A document without text counts as an empty one: the
+classifier scores it like any other, it has no copies, is in the mix once if at all, and
+gives a piece that holds only the separator.  Rows that share an id stay or go together.
 """
 
 from __future__ import annotations
@@ -39,9 +42,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    pieces = packing.token_pieces(docs, queries.tokenizer_path())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Give every piece of every document its place in a sequence of 2048 tokens.
+
+    ``ids`` holds a piece's tokens, four bytes each with the lowest first.  All pieces of
+    a sequence, in order of their offset, make it up without a gap.
+    """
+    return packing.pack(packing.token_pieces(docs, queries.tokenizer_path()))
 
 
 STAGES = [
