@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bibweave.functions import ids
+from bibweave.operators.graph import resource_iri
 
 ERROR_SCHEMA = "stage string, source_file string, row_no bigint, pos int, item string, reason string"
 ERROR_COLUMNS = ["stage", "source_file", "row_no", "pos", "item", "reason"]
@@ -37,6 +38,47 @@ def missing_keys(records: DataFrame) -> DataFrame:
     )
 
 
+def record_outcomes(supplied: DataFrame, base_iri: str) -> DataFrame:
+    """What became of each supplied record: its resource, its links, its malformed tokens, or why it wasn't built.
+
+    ``supplied`` has source_file, row_no, omid and others.  A rejected record has no
+    links and no malformed tokens of its own.
+    """
+    built = F.coalesce(F.col("omid") != "", F.lit(False))
+    tokens = F.when(built & F.col("others").isNotNull(), F.col("others")).otherwise(F.array().cast("array<string>"))
+    well = F.filter(tokens, lambda t: ids.colon_at(t) > 0)
+    return supplied.select(
+        "source_file",
+        "row_no",
+        F.when(built, resource_iri(base_iri, F.col("omid"))).alias("br_iri"),
+        F.size(F.array_distinct(well)).cast("bigint").alias("n_links"),
+        (F.size(tokens) - F.size(well)).cast("bigint").alias("n_malformed"),
+        F.when(~built, F.lit("missing_omid")).alias("reason"),
+    )
+
+
+def file_outcomes(listed: DataFrame, rows: DataFrame, records: DataFrame, errors: DataFrame) -> DataFrame:
+    """What became of each listed file: status, data rows, rows with undecodable text, and records.
+
+    ``rows`` are the rows that were used and ``errors`` those of the scan.  Each part is
+    one count per row, so a single grouping by file puts them together.
+    """
+    def counts(table: DataFrame, **ones: bool) -> DataFrame:
+        names = ("broken", "n_rows", "n_damaged", "n_records")
+        return table.select("source_file", *[F.lit(int(ones.get(n, False))).alias(n) for n in names])
+
+    damaged, broken = errors.where("reason = 'invalid_utf8'"), errors.where("reason = 'unreadable_file'")
+    facts = (
+        counts(listed)
+        .unionByName(counts(rows, n_rows=True))
+        .unionByName(counts(damaged, n_rows=True, n_damaged=True))
+        .unionByName(counts(records, n_records=True))
+        .unionByName(counts(broken, broken=True))
+    )
+    sums = facts.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in ("broken", "n_rows", "n_damaged", "n_records")])
+    return sums.select("source_file", F.when(F.col("broken") > 0, "unreadable").otherwise("read").alias("status"), "n_rows", "n_damaged", "n_records")
+
+
 def error_sample(errors: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` errors by (source_file, row_no, pos); a top-k, not a full sort."""
     return errors.orderBy("source_file", "row_no", "pos").limit(n).select(*ERROR_COLUMNS)

@@ -182,6 +182,13 @@ def graph_triples_labelled(spark: SparkSession, tables_dir: str, base_iri: str =
     return triples.graph_triples(b.titles, b.enriched_links, labels=True)
 
 
+def graph_triples_numbered(spark: SparkSession, tables_dir: str, out: str | None = None, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Save the enriched graph with found identifiers as ``id/1``, ``id/2`` and so on; returns what was saved."""
+    out = out or scratch_path(spark, "numbered")
+    turtle.write_turtle(GraphBuild.from_tables(spark, tables_dir, base_iri, numbered_ids=True).triples, out)
+    return turtle.read_turtle(spark, out)
+
+
 def triple_match(
     spark: SparkSession, tables_dir: str, s: str | None = None, p: str | None = CITES, o: str | None = None,
     o_is_iri: bool | None = None,

@@ -6,7 +6,8 @@ outputs of a run under one output folder:
 * ``enriched/``   the whole enriched graph as Turtle parts;
 * ``incomplete/`` the incomplete subgraph as Turtle, only when non-empty;
 * ``errors/``     build and scan errors (Parquet);
-* ``summary/``    the run's headline counts (Parquet, one row).
+* ``summary/``    the run's headline counts (Parquet, one row);
+* ``files/``      what became of each CSV file (Parquet).
 
 ``incremental_run`` does the same for the files the ledger has not seen yet
 and appends them to the ledger only after every output is written, so a
@@ -33,6 +34,11 @@ from bibweave.plans.build import DEFAULT_BASE_IRI, GraphBuild
 from bibweave.session import checkpoint
 from bibweave.sources import landing, ledger, turtle
 
+CROSSWALK_SCHEMA = (
+    "fetch_id bigint, from_scheme string, from_key string, to_scheme string, to_literal string, "
+    "priority int, service string, fetched_at timestamp"
+)
+
 
 @dataclass
 class RunResult:
@@ -72,7 +78,7 @@ def build_from_files(
     return build.shared(), scan_errors
 
 
-def write_outputs(build: GraphBuild, scan_errors: DataFrame, out: str) -> bool:
+def write_outputs(build: GraphBuild, scan_errors: DataFrame, out: str, files: list[str] | None = None) -> bool:
     """Write the run's outputs under ``out``; returns whether the incomplete part was written."""
     out = out.rstrip("/")
     turtle.write_turtle(build.triples, f"{out}/enriched")
@@ -81,9 +87,29 @@ def write_outputs(build: GraphBuild, scan_errors: DataFrame, out: str) -> bool:
     )
     build.errors().unionByName(scan_errors).write.mode("overwrite").parquet(f"{out}/errors")
     report.run_summary(build).write.mode("overwrite").parquet(f"{out}/summary")
+    if files is not None:
+        listed = scan_errors.sparkSession.createDataFrame([(f,) for f in files], landing.FILES_SCHEMA)
+        outcomes = report.file_outcomes(listed, build.rows, build.records, scan_errors)
+        outcomes.write.mode("overwrite").parquet(f"{out}/files")
     return written
 
 
+def records_to_graph(
+    spark: SparkSession, supplied: DataFrame, out: str, crosswalk: DataFrame | None = None, base_iri: str = DEFAULT_BASE_IRI
+) -> DataFrame:
+    """Build, enrich and save the graph of records made elsewhere; returns what became of each of them.
+
+    ``supplied`` has source_file, row_no, omid, others and title.  Records without a key
+    and malformed tokens are among the errors.  Without a ``crosswalk`` nothing is looked up.
+    """
+    graph.check_base_iri(base_iri)
+    supplied = checkpoint(supplied)
+    crosswalk = spark.createDataFrame([], CROSSWALK_SCHEMA) if crosswalk is None else crosswalk
+    build = GraphBuild.from_records(supplied, crosswalk, base_iri=base_iri).shared()
+    write_outputs(build, spark.createDataFrame([], landing.ERRORS_SCHEMA), out)
+    return report.record_outcomes(supplied, base_iri)
+
+
 def folder_to_graph(
     spark: SparkSession, root: str, crosswalk: DataFrame, out: str, base_iri: str = DEFAULT_BASE_IRI,
     file_limit: int | None = None, record_limit: int | None = None, tolerant: bool = False,
@@ -99,7 +125,7 @@ def folder_to_graph(
     if file_limit:
         files = files[:file_limit]
     build, scan_errors = build_from_files(spark, root, files, crosswalk, base_iri, record_limit, tolerant, prior, numbered_ids)
-    written = write_outputs(build, scan_errors, out)
+    written = write_outputs(build, scan_errors, out, files)
     return RunResult(build, files, written)
 
 
@@ -123,13 +149,18 @@ def incremental_run(
     build, scan_errors = build_from_files(
         spark, root, files, crosswalk, base_iri, prior=prior, numbered_ids=numbered_ids
     )
-    written = write_outputs(build, scan_errors, out)
+    written = write_outputs(build, scan_errors, out, files)
     done = spark.createDataFrame([(f,) for f in files], "source_file string")
     broken = scan_errors.where("reason = 'unreadable_file'").select("source_file")
     ledger.append_ledger(done.join(broken, "source_file", "left_anti"), ledger_path)
     return RunResult(build, files, written)
 
 
+def file_report(spark: SparkSession, out: str) -> DataFrame:
+    """What became of each CSV file of the run that wrote ``out``."""
+    return spark.read.parquet(f"{out.rstrip('/')}/files")
+
+
 def summary(spark: SparkSession, out: str) -> DataFrame:
     """The summary row a run wrote under ``out``."""
     return spark.read.parquet(f"{out.rstrip('/')}/summary")

@@ -473,6 +473,16 @@ num AS (SELECT scheme, literal,
         FROM newp, st)
 SELECT scheme, literal, seq_no, '{B}id/' || seq_no::VARCHAR AS id_iri FROM num"""
 
+# Found identifiers move to their numbers; one that shares its literal only keeps a node of its own.
+GRAPH_TRIPLES_NUMBERED_SQL = (
+    IDENTIFIER_SEQUENCE_SQL[: IDENTIFIER_SEQUENCE_SQL.rindex("SELECT scheme, literal, seq_no")].rstrip()
+    + f""",
+numbered AS (SELECT e.br_iri, CASE WHEN n.seq_no IS NULL THEN e.id_iri ELSE '{B}id/' || n.seq_no::VARCHAR END AS id_iri,
+                    e.scheme, e.literal FROM enriched e LEFT JOIN num n USING (scheme, literal)),"""
+    + _triples_cte().replace("FROM enriched", "FROM numbered")
+    + " SELECT * FROM triples"
+)
+
 # The earlier graph's resources and links, merged with the new ones.
 EXTENDED_CTES = f""",
 p_res AS (SELECT DISTINCT subject AS br_iri FROM prior_triples
