@@ -192,20 +192,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = (
     # At most one row for each length and share of the rows, as bounded above.
     ranked = dealt.withColumn("__rank", rank).join(F.broadcast(before), ["length", "__group"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(i).to_numpy(zero_copy_only=False) for i in (batch.num_columns - 2, batch.num_columns - 1))
-            slot = table[np.searchsorted(keys, length * (1 << 48) + rank, side="right") - 1]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(slot[:, 2] + rank - slot[:, 1]), pa.array(slot[:, 3])],
-                names=[*batch.schema.names[:-2], "sequence_id", "offset"],
-            )
-
-    kept = ranked.select(
-        *[pieces[c] for c in pieces.columns if c != "length"],
-        F.col("length").alias("length"),
-        F.col("length").alias("__length"),
-        (F.col("__before") + F.col("__rank")).alias("__rank"),
-    )
-    schema = ", ".join(f"`{n}` {t}" for n, t in kept.dtypes[:-2]) + ", sequence_id long, offset long"
-    return kept.mapInArrow(place, schema)
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        length, rank = lengths.to_numpy(zero_copy_only=False), ranks.to_numpy(zero_copy_only=False)
+        slot = table[np.searchsorted(keys, length * (1 << 48) + rank, side="right") - 1]
+        return pa.StructArray.from_arrays([pa.array(slot[:, 2] + rank - slot[:, 1]), pa.array(slot[:, 3])], names=["sequence_id", "offset"])
+
+    # Only lengths and ranks go through Python; token ids stay where they are.
+    placed = ranked.withColumn("__place", place("length", F.col("__before") + F.col("__rank")))
+    return placed.select(*pieces.columns, "__place.sequence_id", "__place.offset")
