@@ -20,6 +20,8 @@ EAGER = {
 }
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 DATA_ONLY_COLUMNS = {"author", "pub_date", "venue", "type", "publisher"}
+# Jobs about one of these columns, which read that one and no other.
+NEEDED = {"author_links": {"author"}, "venue_issn_links": {"venue"}}
 
 NAMES = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -39,4 +41,4 @@ def test_plan_rules(spark, name):
     if name != "redelivered_rows":
         for schema in re.findall(r"meta_rows\.parquet.*?ReadSchema: struct<([^>]*)>", plan):
             read = {c.split(":")[0] for c in schema.split(",")}
-            assert not read & DATA_ONLY_COLUMNS, (name, read)
+            assert not read & DATA_ONLY_COLUMNS - NEEDED.get(name, set()), (name, read)
