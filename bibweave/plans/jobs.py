@@ -21,7 +21,7 @@ from bibweave.operators import (
 from bibweave.plans import incremental
 from bibweave.plans.build import DEFAULT_BASE_IRI, GraphBuild, read_table
 from bibweave.session import checkpoint, scratch_path
-from bibweave.sources import ledger, tables, turtle
+from bibweave.sources import landing_export, ledger, tables, turtle
 from bibweave.vocab import CITES
 
 # Batches of the incremental jobs: folders dated from this month on arrive
@@ -453,6 +453,19 @@ def enriched_turtle_export(spark: SparkSession, tables_dir: str, out: str | None
     return turtle.read_turtle(spark, out)
 
 
+def enriched_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Save every resource with all its identifiers as CSV in the landing format; the rows read back from the files.
+
+    The files lie in ``out/records``, and links that CSV can't hold are reported in ``out/errors``.
+    """
+    out = out or scratch_path(spark, "enriched-csv")
+    b = _build(spark, tables_dir, base_iri).shared()
+    titled = b.titled_resources.select("br_iri", "omid", "title", "title_defaulted")
+    landing_export.write_csv(landing_export.landing_rows(_rows(spark, tables_dir), titled, b.enriched_links), f"{out}/records")
+    landing_export.left_out(b.enriched_links).write.mode("overwrite").parquet(f"{out}/errors")
+    return landing_export.read_csv(spark, f"{out}/records")
+
+
 def incomplete_turtle_export(spark: SparkSession, tables_dir: str, out: str | None = None,
                              base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
     """Save the incomplete subgraph as Turtle only if it has a triple; report what was written.

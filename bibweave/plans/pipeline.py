@@ -25,11 +25,13 @@ written table instead of re-parsing CSV.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibweave.operators import graph, records, report, triples
+from bibweave.operators import graph, records, report, saved_runs, service, triples, withdraw
+from bibweave.operators.resolver import Resolver
 from bibweave.plans.build import DEFAULT_BASE_IRI, GraphBuild
 from bibweave.session import checkpoint
 from bibweave.sources import landing, ledger, turtle
@@ -165,3 +167,50 @@ def summary(spark: SparkSession, out: str) -> DataFrame:
     """The summary row a run wrote under ``out``."""
     return spark.read.parquet(f"{out.rstrip('/')}/summary")
 
+
+def save_graph(titles: DataFrame, links: DataFrame, out: str) -> DataFrame:
+    """Write a graph's Turtle under ``out/enriched`` and its incomplete part under ``out/incomplete``; returns its triples."""
+    out = out.rstrip("/")
+    titles, links = checkpoint(titles), checkpoint(links)
+    whole = triples.graph_triples(titles, links)
+    turtle.write_turtle(whole, f"{out}/enriched")
+    incomplete = graph.incomplete_filter(graph.scheme_flags(titles, links))
+    turtle.write_turtle_nonempty(checkpoint(triples.incomplete_subgraph(whole, incomplete)), f"{out}/incomplete")
+    return whole
+
+
+def withdraw_files(build: GraphBuild, files: DataFrame, out: str) -> DataFrame:
+    """Take ``files`` (source_file) back out of a built graph and save what remains; returns its triples."""
+    titles, links = withdraw.withdraw_files(
+        build.titles, build.enriched_links, build.records, files, build.crosswalk, build.base_iri, build.classes
+    )
+    return save_graph(titles, links, out)
+
+
+def merge_saved_runs(spark: SparkSession, folders: Sequence[str], out: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
+    """Merge the Turtle graphs of several runs, earliest first, into ``out``, which must be another folder."""
+    merged = saved_runs.merge_runs([turtle.read_turtle(spark, f) for f in folders], base_iri)
+    turtle.write_turtle(merged, out)
+    return turtle.read_turtle(spark, out)
+
+
+def enrich_from_service(build: GraphBuild, lookup: Resolver, out: str, cls: str = "wikidata", wave_keys: int = service.WAVE_KEYS) -> DataFrame:
+    """Ask a lookup service for every resource that lacks an identifier of class ``cls``.
+
+    Returns one row per such resource: br_iri, n_keys, n_failed, literal, state and complete.
+    Replies are saved under ``out/replies`` while the run goes on.  Call this again with the
+    same ``out`` to continue a stopped run, or to ask again for what failed.  The graph
+    with all gained links and the failed lookups (``out/errors``) are written at the end.
+    """
+    out = out.rstrip("/")
+    titles, links = checkpoint(build.titles), checkpoint(build.enriched_links)
+    lacking = checkpoint(service.without_class(titles, links, cls))
+    keys = checkpoint(service.resource_keys(lacking, links.join(lacking, "br_iri", "left_semi")))
+    replies = service.ask_service(keys, lookup, f"{out}/replies", wave_keys)
+    # Earlier runs may have saved replies to keys that the graph no longer has.
+    outcomes = checkpoint(service.key_outcomes(replies, cls).join(keys, service.KEY, "left_semi"))
+    service.failed_lookups(outcomes).write.mode("overwrite").parquet(f"{out}/errors")
+    found = checkpoint(service.lookup_outcomes(lacking, keys, outcomes))
+    links = links.unionByName(service.gained_links(found, cls, build.base_iri))
+    save_graph(titles, links, out)
+    return service.with_completeness(found, links)

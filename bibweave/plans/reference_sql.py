@@ -568,6 +568,21 @@ UNION ALL SELECT 'errors', count(*) FROM errors"""
 
 ENRICHED_TURTLE_EXPORT_SQL = GRAPH_TRIPLES_SQL
 
+ENRICHED_CSV_EXPORT_SQL = ENRICHED + f""",
+told AS (
+  SELECT r.omid, """ + ", ".join(
+    f"arg_max({c}, {{'f': source_file, 'r': row_no}}) FILTER (WHERE {c} <> '') AS {c}"
+    for c in ("author", "pub_date", "venue", "type", "publisher")
+) + f"""
+  FROM records r JOIN (SELECT DISTINCT ON (source_file, row_no) * EXCLUDE (id, title) FROM meta_rows) m USING (source_file, row_no)
+  GROUP BY r.omid),
+tokens AS (
+  SELECT br_iri, string_agg(scheme || ':' || literal, ' ' ORDER BY scheme || ':' || literal) AS ids FROM enriched
+  WHERE NOT regexp_matches(scheme || literal, '{WS}') AND NOT contains(scheme, ':') AND scheme <> 'omid' GROUP BY br_iri)
+SELECT 'omid:' || t.omid || coalesce(' ' || ids, '') AS id, CASE WHEN NOT title_defaulted THEN title END AS title,
+       author, pub_date, venue, type, publisher
+FROM titles t JOIN told USING (omid) LEFT JOIN tokens USING (br_iri)"""
+
 INCOMPLETE_TURTLE_EXPORT_SQL = WITH_TRIPLES + """,
 g AS (SELECT * FROM triples UNION SELECT subject, predicate, object, is_iri, datatype FROM prior_triples),
 sub AS (SELECT DISTINCT g.* FROM g
