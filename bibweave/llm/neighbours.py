@@ -2,9 +2,10 @@
 
 Vectors are dealt into shards of bounded size.  A shard becomes one row: its vectors,
 their ids, and the layers of a hierarchical navigable small-world graph as flat
-arrays of neighbours.  Blocks of queries visit every shard, each walks down the
-layers and then keeps a beam of the best vectors seen, and the shards' answers are
-merged for each query.
+arrays of neighbours.  Every shard goes to one task, and a copy of each block of
+queries follows it there; only the queries are copied, never the graphs.  A query walks
+down the layers and then keeps a beam of the best vectors seen, and the shards' answers
+are merged for each query.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 from bibweave.llm.store import stored
 from bibweave.session import ship_package
 
-SHARD_ROWS = 4096
+SHARD_ROWS = 16384
 QUERY_BLOCK = 1024
 DEGREE = 16  # links that a vector chooses for itself in a layer; as many may come from others
 CANDIDATES = 64
-BEAM = 96
+LINK_ROWS = 512  # points whose links are chosen at a time, which bounds the distances held
+BEAM = 160
 
 
 @dataclass
@@ -38,26 +40,33 @@ class Graph:
 def _links(points: np.ndarray, degree: int) -> np.ndarray:
     """Neighbours of each point: near ones in different directions, and points that chose it."""
     n = len(points)
+    out = np.full((n, 2 * degree), -1, np.int32)
     if n == 1:
-        return np.full((1, 1), -1, np.int32)
+        return out[:, :1]
+    length = np.zeros((n, degree), np.float32)
     square = (points**2).sum(1)
-    far = square[:, None] + square - 2 * points @ points.T
-    np.fill_diagonal(far, np.inf)
     k = min(CANDIDATES, n - 1)
-    near = np.argpartition(far, k - 1, axis=1)[:, :k]
-    near = np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, 1), 1, kind="stable"), 1)
-    out = np.full((n, 2 * degree), -1, np.int32)
-    taken, rows = np.zeros(n, np.int64), np.arange(n)
-    for j in range(k):  # a candidate counts if it's nearer to the point than to those already chosen
-        c = near[:, j]
-        chosen = out[:, :degree]
-        between = np.where(chosen >= 0, far[c[:, None], chosen], np.inf).min(1)
-        good = (taken < degree) & (far[rows, c] <= between)
-        out[rows[good], taken[good]] = c[good]
-        taken[good] += 1
+    for start in range(0, n, LINK_ROWS):
+        own = points[start : start + LINK_ROWS]
+        far = square[start : start + LINK_ROWS, None] + square - 2 * own @ points.T
+        rows = np.arange(len(own))
+        far[rows, start + rows] = np.inf
+        near = np.argpartition(far, k - 1, axis=1)[:, :k]
+        near = np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, 1), 1, kind="stable"), 1)
+        far = np.take_along_axis(far, near, 1)
+        p = points[near]
+        between = square[near][:, :, None] + square[near][:, None] - 2 * p @ p.transpose(0, 2, 1)
+        chosen = np.zeros((len(own), k), bool)
+        for j in range(k):  # a candidate counts if it's nearer to the point than to those already chosen
+            apart = np.where(chosen, between[:, j], np.inf).min(1)
+            chosen[:, j] = (chosen.sum(1) < degree) & (far[:, j] <= apart)
+        row, j = np.nonzero(chosen)
+        slot = chosen.cumsum(1)[row, j] - 1
+        out[start + row, slot] = near[row, j]
+        length[start + row, slot] = far[row, j]
     source, slot = np.nonzero(out[:, :degree] >= 0)
     target = out[source, slot]
-    order = np.lexsort((far[source, target], target))
+    order = np.lexsort((length[source, slot], target))
     source, target = source[order], target[order]
     place = np.arange(len(target)) - np.searchsorted(target, target)
     fits = place < degree
@@ -140,6 +149,12 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
+def _graph(shard: dict) -> Graph:
+    layers = [(np.frombuffer(n, np.int32), np.frombuffer(t, np.int32)) for n, t in zip(shard["nodes"], shard["links"], strict=True)]
+    points = np.frombuffer(shard["points"], np.float32).reshape(-1, shard["size"] + 1)
+    return Graph(points, [(n, t.reshape(len(n), -1)) for n, t in layers])
+
+
 def index_vectors(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row per shard: size (dimensions), shard, and the graph over its distinct vectors.
 
@@ -195,33 +210,43 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = BEAM)
             }
         )
 
+    def answer(graph: Graph, shard: dict, row: dict) -> pa.RecordBatch:
+        q = np.frombuffer(row["queries"], np.float32).reshape(-1, row["size"])
+        query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(shard["ids"], np.int64)
+        x = np.frombuffer(shard["vectors"], np.float32).reshape(-1, row["size"])
+        found = search(graph, q, k + 1, beam)
+        who, place = np.nonzero(found >= 0)
+        node = found[who, place]
+        score = (q[who].astype(np.float64) * x[node].astype(np.float64)).sum(1)
+        ends = np.frombuffer(shard["id_ends"], np.int64)
+        count = np.minimum(np.diff(ends, prepend=0), k + 1)[node]  # ids are in order: later copies can't rank
+        first = np.concatenate([[0], ends])[node]
+        member = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        who, score, vec = np.repeat(who, count), np.repeat(score, count), ids[member]
+        other = query_ids[who] != vec
+        who, score, vec = who[other], score[other], vec[other]
+        order = np.lexsort((vec, -score, who))
+        who, score, vec = who[order], score[order], vec[order]
+        best = np.arange(len(who)) - np.searchsorted(who, who) < k
+        return pa.RecordBatch.from_arrays([pa.array(query_ids[who[best]]), pa.array(vec[best]), pa.array(score[best])], names=["query_id", "vec_id", "score"])
+
     def visit(batches):
+        shard = {"size": None, "shard": None}
         for batch in batches:
-            for row in batch.to_pylist():
-                q = np.frombuffer(row["queries"], np.float32).reshape(-1, row["size"])
-                query_ids, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                x = np.frombuffer(row["vectors"], np.float32).reshape(-1, row["size"])
-                layers = [(np.frombuffer(n, np.int32), np.frombuffer(t, np.int32)) for n, t in zip(row["nodes"], row["links"], strict=True)]
-                graph = Graph(np.frombuffer(row["points"], np.float32).reshape(len(x), -1), [(n, t.reshape(len(n), -1)) for n, t in layers])
-                found = search(graph, q, k + 1, beam)
-                who, place = np.nonzero(found >= 0)
-                node = found[who, place]
-                score = (q[who].astype(np.float64) * x[node].astype(np.float64)).sum(1)
-                ends = np.frombuffer(row["id_ends"], np.int64)
-                count = np.minimum(np.diff(ends, prepend=0), k + 1)[node]  # ids are in order: later copies can't rank
-                first = np.concatenate([[0], ends])[node]
-                member = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                who, score, vec = np.repeat(who, count), np.repeat(score, count), ids[member]
-                other = query_ids[who] != vec
-                who, score, vec = who[other], score[other], vec[other]
-                order = np.lexsort((vec, -score, who))
-                who, score, vec = who[order], score[order], vec[order]
-                best = np.arange(len(who)) - np.searchsorted(who, who) < k
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[who[best]]), pa.array(vec[best]), pa.array(score[best])], names=["query_id", "vec_id", "score"])
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                if row["queries"] is None:
+                    shard, graph = row, _graph(row)
+                elif (row["size"], row["shard"]) == (shard["size"], shard["shard"]):
+                    yield answer(graph, shard, row)
 
     bundles = dealt.groupBy("size", "block").applyInArrow(bundle, "size int, query_ids binary, queries binary")
-    visits = bundles.join(index, "size").select("size", "query_ids", "queries", "vectors", "points", "ids", "id_ends", "nodes", "links")
-    visits = visits.repartition(F.xxhash64("query_ids", "ids"))
+    last = index.agg(F.max("shard")).first()[0]
+    copies = bundles.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last or 0))))
+    # In a task, a shard comes first and the blocks that visit it follow.
+    nothing = F.lit(None).cast("binary")
+    both = index.select("*", nothing.alias("query_ids"), nothing.alias("queries")).unionByName(copies, allowMissingColumns=True)
+    visits = both.repartition("size", "shard").sortWithinPartitions("size", "shard", F.col("queries").isNotNull())
     found = visits.mapInArrow(visit, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

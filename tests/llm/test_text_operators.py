@@ -173,6 +173,17 @@ def test_nearest_vectors_recall(spark):
     score = x.astype(float) @ x.astype(float).T
     hits = [len(set(found[q]) & set([i for i in np.lexsort((np.arange(900), -score[q].round(9))) if i != q][:20])) for q in range(0, 900, 20)]
     assert np.mean(hits) >= 18 and all(len(f) == 20 for f in found.values()) and len(found) == 45
+    none = table.limit(0)
+    assert neighbours.nearest(neighbours.index_vectors(none), table).count() == neighbours.nearest(neighbours.index_vectors(table), none).count() == 0
+
+
+def test_vectors_meet_only_those_of_their_length(spark):
+    r = np.random.default_rng(3)
+    x = {i: r.normal(size=4 if i % 3 else 6).round(2).astype(np.float32).astype(float) for i in range(60)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in x.items()], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(neighbours.index_vectors(table, shard_rows=9), table, 5).orderBy("query_id", "rank").collect()
+    want = [(q, j) for q, v in x.items() for j in sorted((j for j in x if j != q and len(x[j]) == len(v)), key=lambda j: (-(v @ x[j]), j))[:5]]
+    assert [(g.query_id, g.vec_id) for g in got] == want
 
 
 def test_main_text_of_unseen_layouts():
