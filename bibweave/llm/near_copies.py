@@ -5,6 +5,10 @@ of minimum hashes are compared.  A bit sketch bounds how much two sets differ, s
 most false candidates go without their sets being read.  The others are decided
 exactly: the order of all shingles is cut into fragments, each fragment counts
 the overlap of its part of both sets, and the parts are summed for each pair.
+
+Many texts can share a band without being similar, as those of one template do.
+They are compared only where they also share one of their rarest shingles, as
+every similar pair does.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ SIMILARITY = (3, 4)  # the least share of the union that must be common
 FRAGMENTS = 16
 # Three minima in each of 30 bands: a pair right at the threshold is missed with a chance under 1e-7.
 BANDS, ROWS = 30, 3
+PAIRED = 64  # the most members of a band that are compared with each other directly
+COMMON_SHINGLES = 1 << 18  # how many of the most frequent shingles the tasks know by frequency
 SKETCH_WORDS = 16  # 64-bit words of the sketch of a set
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -123,13 +129,93 @@ def _similar(pairs: DataFrame, docs: DataFrame, profiles: DataFrame) -> DataFram
     )
 
 
+def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of ``sets``, in the order of their hashes, and how many sets hold each."""
+    counts = stored(sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1"), "shingle-counts")
+    powers = counts.groupBy(F.floor(F.log2("count")).alias("power")).agg(F.count("*").alias("n")).orderBy(F.desc("power")).collect()
+    total = np.cumsum([r.n for r in powers])
+    known = [r.power for r, t in zip(powers, total, strict=True) if t <= COMMON_SHINGLES]
+    if not known:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    found = counts.where(F.col("count") >= 2 ** min(known)).orderBy("shingle").toArrow()
+    return found["shingle"].to_numpy(), found["count"].to_numpy()
+
+
+def _sets(docs: DataFrame) -> DataFrame:
+    def read(batches):
+        for batch in batches:
+            sets = [shingles(t or b"") for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["doc_id", "shingles"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, shingles array<long>")
+
+
+def _rarest(sets: DataFrame) -> DataFrame:
+    """doc_id, n, place and shingle of the rarest quarter of each set; ``place`` counts from 0 at the rarest.
+
+    Any one order of all shingles gives right pairs.  With the frequent ones last, few sets meet.
+    """
+    known, count = _frequent(sets)
+    t, of = SIMILARITY
+
+    def cut(batches):
+        for batch in batches:
+            n, first = [], []
+            for own in batch.column(1):
+                own = own.values.to_numpy()
+                often = np.zeros(len(own), np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    often = np.where(known[at] == own, count[at], 0)
+                n.append(len(own))
+                first.append(own[np.lexsort((own, often))][: len(own) * (of - t) // of + 1])
+            kept = [len(f) for f in first]
+            place = np.concatenate([np.empty(0, np.int64), *map(np.arange, kept)])
+            columns = [np.repeat(batch.column(0).to_numpy(), kept), np.repeat(np.array(n, np.int64), kept), place, np.concatenate([np.empty(0, np.int64), *first])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "n", "place", "shingle"])
+
+    return sets.mapInArrow(cut, "doc_id long, n long, place long, shingle long")
+
+
+def _pairs_by_rare_shingles(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that can be similar; ``groups`` has doc_id and group.
+
+    What two sets have in common can't begin late in the order of both: too little would be
+    left of them.  So similar sets share a shingle among the first quarter of the larger
+    one and the first seventh of the smaller one.  The members of the largest group that
+    holds a shingle meet only those of other groups, so no group leads to all its pairs.
+    """
+    sets = stored(_sets(docs.join(groups.hint("merge"), "doc_id", "left_semi")), "shingle-sets")
+    rare = stored(_rarest(sets).join(groups, "doc_id"), "rare-shingles")
+    by_group = rare.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    shared = by_group.groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("n")).where("n > 1")
+    rows = stored(rare.join(shared.drop("n"), "shingle").withColumn("in_largest", F.expr("group = largest")), "shared-rare-shingles")
+    t, of = SIMILARITY
+    # Ways to meet: 0 neither is in the largest group, 1 the larger set is, 2 the smaller set is.
+    small = rows.where((of + t) * F.col("place") <= (of - t) * F.col("n"))
+    small = small.withColumn("way", F.explode(F.when(F.col("in_largest"), F.array(F.lit(2))).otherwise(F.array(F.lit(0), F.lit(1)))))
+    large = rows.withColumn("way", F.explode(F.when(F.col("in_largest"), F.array(F.lit(1))).otherwise(F.array(F.lit(0), F.lit(2)))))
+    x, y = small.alias("x"), large.alias("y")
+    least = t * (F.col("x.n") + F.col("y.n"))  # of + t times the shingles that must be common
+    return (
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.way") == F.col("y.way")))
+        .where((F.col("x.group") != F.col("y.group")) & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id")))
+        .where(((of + t) * (F.col("x.n") - F.col("x.place")) >= least) & ((of + t) * (F.col("y.n") - F.col("y.place")) >= least))
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def similar_pairs(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs a < b of similar documents that connect all similar ones; ``profiles`` has one row per class.
 
     Within a band, each document is first compared with the smallest one.  After
-    that, only documents of different groups are compared with each other.  So a
-    group of many near copies doesn't lead to all its pairs, and still no
-    connection is lost.
+    that, only documents of different groups are compared with each other: directly
+    in bands of few members, by their rarest shingles in the others.  So neither a
+    group of many near copies nor a template that many texts share leads to all
+    pairs, and still no connection is lost.
     """
     bands = profiles.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
@@ -150,15 +236,24 @@ def similar_pairs(docs: DataFrame, profiles: DataFrame) -> DataFrame:
 
     groups = connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "group"})
     grouped = members.select("band", "doc_id").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    left = grouped.join(mixed, "band", "left_semi").join(sketched, "doc_id")
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high")
+    left = stored(grouped.join(mixed.select("band", "n"), "band"), "mixed-bands")
+    few = left.where(F.col("n") <= PAIRED).join(sketched, "doc_id")
     across = (
-        left.alias("x")
-        .join(left.alias("y"), F.col("x.band") == F.col("y.band"))
+        few.alias("x")
+        .join(few.alias("y"), F.col("x.band") == F.col("y.band"))
         .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.group") != F.col("y.group")) & (differ <= allowed))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
-    return links.unionByName(_similar(stored(across.distinct(), "pairs-across"), docs, profiles))
+    many = left.where(F.col("n") > PAIRED).select("doc_id", "group").distinct()
+    by_shingles = _pairs_by_rare_shingles(docs, many)
+    by_shingles = (
+        by_shingles.join(sketched.alias("x"), F.col("a") == F.col("x.doc_id"))
+        .join(sketched.alias("y"), F.col("b") == F.col("y.doc_id"))
+        .where(differ <= allowed)
+        .select("a", "b")
+    )
+    return links.unionByName(_similar(stored(across.unionByName(by_shingles).distinct(), "pairs-across"), docs, profiles))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:

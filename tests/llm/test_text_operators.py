@@ -52,7 +52,8 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_copies_equal_brute_force(docs, none, texts):
+def near_copies_by_force(texts):
+    """Number of shingles and smallest connected id of each text, from a comparison of all with all."""
     sets = []
     for t in texts:
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -69,11 +70,41 @@ def test_near_copies_equal_brute_force(docs, none, texts):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 x, y = find(i), find(j)
                 root[max(x, y)] = min(x, y)
+    return {i: (len(s), find(i)) for i, s in enumerate(sets)}
+
+
+def test_near_copies_equal_brute_force(docs, none, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copy_groups(docs).collect()}
-    assert got == {i: (len(s), find(i)) for i, s in enumerate(sets)}
+    assert got == near_copies_by_force(texts)
     assert near_copies.near_copy_groups(none).count() == 0
 
 
+def test_texts_of_one_template_equal_brute_force(spark):
+    """Most texts only share a template; some are near copies, of few words or of many, in groups of all sizes."""
+    r = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(900)]
+    template, out = r.choices(vocabulary, k=60), []
+    while len(out) < 500:
+        own = [*template[: r.choice((40, 50, 60))], *r.choices(vocabulary, k=r.choice((9, 15, 24)))]
+        out.append(" ".join(own))
+        for _ in range(r.choice((0, 0, 0, 0, 1, 3, 40))):
+            if r.random() < 0.3:  # the next copy starts from this one, so that chains form
+                own[r.randrange(len(own))] = r.choice(vocabulary)
+            out.append(" ".join([*own[: r.randrange(len(own) - 5, len(own))], *r.choices(vocabulary, k=r.randrange(4))]))
+    r.shuffle(out)
+    table = spark.createDataFrame(list(enumerate(out)), "doc_id long, text string").repartition(3)
+    want = near_copies_by_force(out)
+    assert 50 < len({c for _, c in want.values()}) < 450
+    links = near_copies.near_copy_groups(table).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in links} == want
+    # The search by rare shingles alone finds every similar pair too.
+    apart = table.select("doc_id", F.col("doc_id").alias("group"))
+    found = {(p.a, p.b) for p in near_copies._pairs_by_rare_shingles(table, apart).collect()}
+    sets = [{tuple(words(t)[i : i + 5]) for i in range(len(words(t)) - 4)} for t in out]
+    similar = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 4 * len(a & b) >= 3 * len(a | b)}
+    assert similar <= found
+
+
 def test_repeats_equal_brute_force(docs, none, texts):
     seen, want = set(), {}
     for i, t in enumerate(texts):
