@@ -2,10 +2,8 @@
 repeated keys, duplicate titles, identifier clusters, completeness breakdowns.
 
 Grouped reports aggregate partially before the shuffle, so a hot venue ISSN
-or a generic title is combined map-side.  Where a report's output row itself
-must list every member of a group (``shared_identifiers``), the members are
-first made distinct on a key that spreads evenly, and only the final list is
-assembled per group.
+or a generic title is combined map-side.  The exception is ``shared_identifiers``,
+whose rows list every resource that holds an identifier.
 """
 
 from __future__ import annotations
