@@ -7,7 +7,9 @@ over its words, all JVM-side); a band is ``rows`` consecutive min-hashes, and
 two sets sharing any whole band become a candidate.  A pair with similarity
 ``s`` is a candidate with probability ``1 - (1 - s**rows) ** bands``: with the
 default 20 bands of 5 rows that is 0.9997 at ``s = 0.8`` and 0.47 at
-``s = 0.5``, falling to nothing for unrelated titles.  Every candidate is then
+``s = 0.5``, falling to nothing for unrelated titles.  Among very many titles that
+is still a lot of pairs, so a 64-bit sketch of each set, which bounds how much two
+sets differ, sorts most of them out before they are shuffled.  Every candidate left is
 checked with the exact Jaccard similarity, so no pair below the threshold is
 returned, and a missed true pair is a 1-in-3000 event.
 
@@ -42,22 +44,45 @@ def _min_overlap_size(n, t: float):
     return F.ceil(n * F.lit(t) - F.lit(1e-9)).cast("int")
 
 
+def _sketch(wset) -> F.Column:
+    """One bit for each of 64 slots: whether an odd number of the set's words fall into it."""
+    def flip(bits, w):
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int")))
+
+    return F.aggregate(wset, F.lit(0).cast("long"), flip)
+
+
 def minhash_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Per set: ``bands`` rows of (band, key), each key hashing ``rows`` seeded min-hashes.
+    """Per set (set_id, n, sketch): ``bands`` rows with a key that hashes the band and its ``rows`` seeded min-hashes.
 
     The min-hashes are plain aggregates over the exploded words, so they stay
     in generated code; a set's words are adjacent within a task, so the
     partial aggregation folds them before the shuffle.
     """
-    words = sets.select("set_id", F.explode("wset").alias("w"))
-    mins = words.groupBy("set_id").agg(
+    words = sets.select("set_id", "n", "sketch", F.explode("wset").alias("w"))
+    mins = words.groupBy("set_id", "n", "sketch").agg(
         *[F.min(F.xxhash64("w", F.lit(seed))).alias(f"m{seed}") for seed in range(bands * rows)]
     )
     band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[f"m{i}" for i in range(b * rows, (b + 1) * rows)]).alias("key"))
-        for b in range(bands)
+        F.xxhash64(F.lit(b), *[f"m{i}" for i in range(b * rows, (b + 1) * rows)]) for b in range(bands)
     ])
-    return mins.select("set_id", F.inline(band_keys))
+    return mins.select("set_id", "n", "sketch", F.explode(band_keys).alias("key"))
+
+
+def candidate_sets(sets: DataFrame, threshold: float, bands: int = 20, rows: int = 5) -> DataFrame:
+    """Pairs sa < sb of ``sets`` (set_id, wset, n) that share a band and can reach ``threshold``."""
+    keyed = minhash_bands(sets.withColumn("sketch", _sketch(F.col("wset"))), bands, rows)
+    a = keyed.alias("a")
+    b = keyed.alias("b")
+    differing = (F.col("a.n") + F.col("b.n")) * F.lit((1 - threshold) / (1 + threshold))
+    cond = (
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.set_id") < F.col("b.set_id"))
+        & (F.col("b.n") >= _min_overlap_size(F.col("a.n"), threshold))
+        & (F.col("a.n") >= _min_overlap_size(F.col("b.n"), threshold))
+        & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= differing + F.lit(1e-9))
+    )
+    return a.join(b, cond).select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb")).distinct()
 
 
 def near_duplicate_titles(titles: DataFrame, threshold: float = 0.8, min_words: int = 3,
@@ -74,20 +99,10 @@ def near_duplicate_titles(titles: DataFrame, threshold: float = 0.8, min_words:
         .select("br_iri", title_words(F.col("title")).alias("words"))
         .where(F.size("words") >= min_words)
         .select("br_iri", F.array_sort(F.array_distinct("words")).alias("wset"))
-        .withColumn("set_id", F.md5(F.array_join("wset", " ")))
+        .withColumn("set_id", F.unhex(F.md5(F.array_join("wset", " "))))
     )
     sets = res.groupBy("set_id").agg(F.first("wset").alias("wset")).withColumn("n", F.size("wset"))
-    keyed = minhash_bands(sets, bands, rows).join(sets.select("set_id", "n"), "set_id")
-    a = keyed.alias("a")
-    b = keyed.alias("b")
-    cond = (
-        (F.col("a.band") == F.col("b.band"))
-        & (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.set_id") < F.col("b.set_id"))
-        & (F.col("b.n") >= _min_overlap_size(F.col("a.n"), threshold))
-        & (F.col("a.n") >= _min_overlap_size(F.col("b.n"), threshold))
-    )
-    cand = a.join(b, cond).select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb")).distinct()
+    cand = candidate_sets(sets, threshold, bands, rows)
     wa = sets.select(F.col("set_id").alias("sa"), F.col("wset").alias("wa"))
     wb = sets.select(F.col("set_id").alias("sb"), F.col("wset").alias("wb"))
     jac = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))

@@ -2,6 +2,7 @@
 Turtle round trips and stable identifier numbering."""
 
 import itertools
+import random
 import string
 
 import pytest
@@ -64,6 +65,19 @@ def test_near_duplicates_edge_cases(spark):
     assert ("r1", "r8", 1.0) in got
 
 
+def test_unrelated_titles_are_no_candidates(spark):
+    # Made-up titles from few words, so that many unrelated ones share a band.
+    r = random.Random(3)
+    titles = {tuple(sorted(r.sample([f"w{i}" for i in range(24)], 8))) for _ in range(400)}
+    titles |= {(*t, "more") for t in sorted(titles)[:20]}
+    sets = spark.createDataFrame([(" ".join(t), list(t), len(t)) for t in titles], "set_id string, wset array<string>, n int")
+    near = {tuple(sorted((" ".join(a), " ".join(b)))) for a, b in itertools.combinations(titles, 2)
+            if 5 * len(set(a) & set(b)) >= 4 * len(set(a) | set(b))}
+    found = {(c.sa, c.sb) for c in similarity.candidate_sets(sets, 0.8).collect()}
+    assert near <= found
+    assert len(found) < 8 * len(near)
+
+
 def test_resources_upsert_is_idempotent_and_whole(spark, scratch):
     folder = C.tables_dir(SMALL)
     store = f"{scratch}/resources"
