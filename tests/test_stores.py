@@ -1,8 +1,13 @@
 """Stores rewrite only the parts that a batch touches.  All records are made up for the tests."""
 
+import os
+
+from pyspark.sql import functions as F
+
 import compare as C
+from bibweave import session
 from bibweave.plans import incremental
-from bibweave.plans.build import DEFAULT_BASE_IRI
+from bibweave.plans.build import DEFAULT_BASE_IRI, GraphBuild
 
 RECORDS = "source_file string, row_no bigint, omid string, others array<string>, title string"
 
@@ -40,3 +45,15 @@ def test_an_unfinished_version_is_replaced(spark, scratch):
     assert C.spark_rows(incremental.stored_resources(spark, scratch)) == want
     incremental.apply_resource_batch(spark, scratch, records(spark, ("b.csv", 1, "br/2", "B")), DEFAULT_BASE_IRI)
     assert {r.omid for r in incremental.stored_resources(spark, scratch).collect()} == {"br/1", "br/2"}
+
+
+def test_checkpoint_takes_little_disk(spark):
+    table = session.checkpoint(spark.range(50_000).select("id", F.lit("https://meta.example.org/" * 4).alias("iri")))
+    assert table.count() == 50_000
+    files = [f.removeprefix("file:") for f in table.inputFiles()]
+    assert files and sum(os.path.getsize(f) for f in files) < 1_000_000
+
+
+def test_enriched_links_are_computed_once(spark):
+    build = GraphBuild.from_tables(spark, C.tables_dir("sf0.001"))
+    assert "Join" not in build.enriched_links._jdf.queryExecution().executedPlan().toString()
