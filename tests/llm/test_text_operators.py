@@ -79,6 +79,13 @@ def test_near_copies_equal_brute_force(docs, none, texts):
     assert near_copies.near_copy_groups(none).count() == 0
 
 
+def test_common_shingles_are_counted_before_the_shuffle(spark):
+    table = spark.createDataFrame([(i, [1, 2, 3, 10 + i]) for i in range(50)], "doc_id long, shingles array<long>").coalesce(1)
+    counts = near_copies._shingle_counts(table)
+    assert {r.shingle: r["count"] for r in counts.collect()} == {1: 50, 2: 50, 3: 50} | {10 + i: 1 for i in range(50)}
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_texts_of_one_template_equal_brute_force(spark):
     """Most texts only share a template; some are near copies, of few words or of many, in groups of all sizes."""
     r = random.Random(8)
