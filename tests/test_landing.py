@@ -289,3 +289,14 @@ def test_second_run_extends_the_first_graph(spark, scratch):
     written = C.spark_rows(turtle.read_turtle(spark, f"{scratch}/two/enriched"))
     assert max(written.values()) == 1 and ("x:a", "x:cites", "x:b", True, None) in written
     assert C.spark_rows(before) - written == {}
+
+
+def test_many_files_take_few_calls(spark, scratch, monkeypatch):
+    names = sorted(f"m{i % 3}/f {i}.csv" for i in range(400))
+    for name in names:
+        put(scratch, name, "id,title\nomid:br/1,T\n")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **kw: calls.append(a) or send(*a, **kw))
+    assert landing.list_csv(spark, scratch) == names
+    assert len(calls) < 3 * len(names)
