@@ -17,7 +17,7 @@ Both can extend an earlier graph, given as its triple table (``read_turtle``
 reads what a run wrote; write the new run to another folder).  The outputs then
 cover old and new resources together.
 
-The scanned rows, the records and the enriched links are written to the
+The scanned rows, the records, the enriched links and the triples are written to the
 checkpoint folder once, because each has several consumers (triples, flags,
 errors, summary); that also cuts their lineage, so a lost executor re-reads a
 written table instead of re-parsing CSV.
@@ -83,7 +83,8 @@ def build_from_files(
 def write_outputs(build: GraphBuild, scan_errors: DataFrame, out: str, files: list[str] | None = None) -> bool:
     """Write the run's outputs under ``out``; returns whether the incomplete part was written."""
     out = out.rstrip("/")
-    turtle.write_turtle(build.triples, f"{out}/enriched")
+    build.store("flags_after")
+    turtle.write_turtle(build.store("triples"), f"{out}/enriched")
     written = turtle.write_turtle_nonempty(
         checkpoint(triples.incomplete_subgraph(build.triples, build.incomplete)), f"{out}/incomplete"
     )
@@ -171,10 +172,9 @@ def summary(spark: SparkSession, out: str) -> DataFrame:
 def save_graph(titles: DataFrame, links: DataFrame, out: str) -> DataFrame:
     """Write a graph's Turtle under ``out/enriched`` and its incomplete part under ``out/incomplete``; returns its triples."""
     out = out.rstrip("/")
-    titles, links = checkpoint(titles), checkpoint(links)
-    whole = triples.graph_triples(titles, links)
+    whole = checkpoint(triples.graph_triples(titles, links))
     turtle.write_turtle(whole, f"{out}/enriched")
-    incomplete = graph.incomplete_filter(graph.scheme_flags(titles, links))
+    incomplete = checkpoint(graph.incomplete_filter(graph.scheme_flags(titles, links)).select("br_iri"))
     turtle.write_turtle_nonempty(checkpoint(triples.incomplete_subgraph(whole, incomplete)), f"{out}/incomplete")
     return whole
 
@@ -184,7 +184,7 @@ def withdraw_files(build: GraphBuild, files: DataFrame, out: str) -> DataFrame:
     titles, links = withdraw.withdraw_files(
         build.titles, build.enriched_links, build.records, files, build.crosswalk, build.base_iri, build.classes
     )
-    return save_graph(titles, links, out)
+    return save_graph(checkpoint(titles), checkpoint(links), out)
 
 
 def merge_saved_runs(spark: SparkSession, folders: Sequence[str], out: str, base_iri: str = DEFAULT_BASE_IRI) -> DataFrame:
@@ -203,7 +203,7 @@ def enrich_from_service(build: GraphBuild, lookup: Resolver, out: str, cls: str
     with all gained links and the failed lookups (``out/errors``) are written at the end.
     """
     out = out.rstrip("/")
-    links, titles = build.shared().enriched_links, checkpoint(build.titles)
+    links, titles = build.shared().enriched_links, build.titles
     lacking = checkpoint(service.without_class(titles, links, cls))
     keys = checkpoint(service.resource_keys(lacking, links.join(lacking, "br_iri", "left_semi")))
     replies = service.ask_service(keys, lookup, f"{out}/replies", wave_keys)

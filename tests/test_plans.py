@@ -8,7 +8,9 @@ import re
 import pytest
 
 import compare as C
-from bibweave.plans import jobs
+from bibweave.plans import jobs, pipeline
+from bibweave.plans.build import GraphBuild
+from bibweave.sources import landing
 
 # Jobs that put one-row aggregates side by side, or broadcast a per-task offset table.
 ONE_ROW_CROSS_JOINS = {"run_summary", "completeness_by_scheme", "missing_pattern_counts", "identifier_sequence"}
@@ -42,3 +44,11 @@ def test_plan_rules(spark, name):
         for schema in re.findall(r"meta_rows\.parquet.*?ReadSchema: struct<([^>]*)>", plan):
             read = {c.split(":")[0] for c in schema.split(",")}
             assert not read & DATA_ONLY_COLUMNS - NEEDED.get(name, set()), (name, read)
+
+
+def test_outputs_of_a_run_share_one_triple_table(spark, scratch):
+    build = GraphBuild.from_tables(spark, C.tables_dir("sf0.001"))
+    pipeline.write_outputs(build, spark.createDataFrame([], landing.ERRORS_SCHEMA), scratch)
+    for table in (build.triples, build.incomplete):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in plan and "Exchange" not in plan
