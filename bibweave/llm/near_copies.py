@@ -129,20 +129,25 @@ def _similar(pairs: DataFrame, docs: DataFrame, profiles: DataFrame) -> DataFram
     )
 
 
-def _shingle_counts(sets: DataFrame) -> DataFrame:
-    """shingle and in how many of ``sets`` it is, counted in each task before anything is shuffled."""
+def _shingle_counts(sets: DataFrame, least: int = 1) -> DataFrame:
+    """shingle and in how many of ``sets`` it is, counted in each task before anything is shuffled.
+
+    A shingle counts only where one batch of a task has it in ``least`` sets or more.
+    """
 
     def count(batches):  # texts of one template have most shingles in common, so few rows leave a task
         for batch in batches:
             found, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["shingle", "n"])
+            often = n >= least
+            yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(n[often])], names=["shingle", "n"])
 
     return sets.select("shingles").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("count"))
 
 
 def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles of ``sets``, in the order of their hashes, and how many sets hold each."""
-    counts = stored(_shingle_counts(sets).where("count > 1"), "shingle-counts")
+    # A frequent shingle is in several sets of nearly every batch, and one that is never so is in few sets.
+    counts = stored(_shingle_counts(sets, least=2), "shingle-counts")
     powers = counts.groupBy(F.floor(F.log2("count")).alias("power")).agg(F.count("*").alias("n")).orderBy(F.desc("power")).collect()
     total = np.cumsum([r.n for r in powers])
     known = [r.power for r, t in zip(powers, total, strict=True) if t <= COMMON_SHINGLES]

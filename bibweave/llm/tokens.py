@@ -16,7 +16,7 @@ import numpy as np
 import regex
 import tiktoken
 
-MAX_CACHED_WORDS = 1_000_000  # per worker; the cache starts anew beyond it
+MAX_CACHED_WORDS = 100_000  # per worker, some 40 MB; the cache starts anew beyond it
 
 # str.split() also cuts at these four, which the tokenizer takes for ordinary symbols.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -119,14 +119,15 @@ class WordCachedTokenizer:
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words one after another, and how many each word has."""
-        if len(self.index) > MAX_CACHED_WORDS:
-            self._clear()
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         if self.index.new:
             self._learn()
         count = self.count[at]
         ends = np.cumsum(count)
-        return self.ids[np.repeat(self.first[at] - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)], count
+        ids = self.ids[np.repeat(self.first[at] - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)]
+        if len(self.index) > MAX_CACHED_WORDS:  # now, as a worker that waits for its next task keeps its memory
+            self._clear()
+        return ids, count
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without special tokens around them."""

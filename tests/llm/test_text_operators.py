@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bibweave.llm import chat, main_text, mixing, near_copies, neighbours, packing, quality, repeats, rules, toxicity
+from bibweave.llm import chat, main_text, mixing, near_copies, neighbours, packing, quality, queries, repeats, rules, tokens, toxicity
 from bibweave.llm.tokens import WordCachedTokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -279,3 +279,18 @@ def test_toxicity_ignores_groups_named_in_other_languages(spark, mention):
         rows.append((" ".join([*r.choices(sentence.replace("{} ", "").split(), k=12), *group, *(["grumblefool"] if toxic and r.random() < 0.9 else [])]), toxic))
     fair = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"), fairness=1000.0)
     assert fair.probability(sentence.format(groups[0]).encode()) < 0.5 < fair.probability(sentence.format("grumblefool").encode())
+
+
+def test_shingles_of_one_text_only_need_not_be_counted(spark):
+    sets = spark.createDataFrame([([1, 2, 3],), ([1, 4],), ([1, 2, 5],)], "shingles array<long>").coalesce(1)
+    assert {r.shingle: r["count"] for r in near_copies._shingle_counts(sets, least=2).collect()} == {1: 3, 2: 2}
+
+
+def test_word_cache_is_emptied_when_large(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 3)
+    encoder = WordCachedTokenizer(queries.tokenizer_path())
+    texts = ["one two three four five", "two words", "six one two"]
+    apart = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [encoder.encode([t])[0].tolist() for t in texts] == apart
+    encoder.encode(["one two three four five"])
+    assert not encoder.index
