@@ -52,3 +52,13 @@ def test_outputs_of_a_run_share_one_triple_table(spark, scratch):
     for table in (build.triples, build.incomplete):
         plan = table._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" not in plan and "Exchange" not in plan
+
+
+def test_flags_need_no_grouping_of_records_first(spark):
+    rows = [("a.csv", 1, "omid:br/1 doi:10.1/a", "One"), ("b.csv", 1, "omid:br/1 issn:1234-5679", "One"), ("b.csv", 2, "omid:br/2", None)]
+    build = GraphBuild(spark.createDataFrame(rows, "source_file string, row_no long, id string, title string"))
+    flags = build.flags_before
+    plan = flags._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(br_iri#" in plan and not re.search(r"hashpartitioning\(omid#\d+, \d+\)", plan)
+    got = {(r.br_iri.rsplit("/", 1)[-1], r.has_doi, r.has_issn) for r in flags.collect()}
+    assert got == {("1", True, True), ("2", False, False)}
