@@ -62,3 +62,9 @@ def test_flags_need_no_grouping_of_records_first(spark):
     assert "hashpartitioning(br_iri#" in plan and not re.search(r"hashpartitioning\(omid#\d+, \d+\)", plan)
     got = {(r.br_iri.rsplit("/", 1)[-1], r.has_doi, r.has_issn) for r in flags.collect()}
     assert got == {("1", True, True), ("2", False, False)}
+
+
+def test_second_lookup_reads_the_written_links(spark):
+    held = GraphBuild.from_tables(spark, C.tables_dir("sf0.001")).held_after_title
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
